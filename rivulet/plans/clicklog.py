@@ -170,6 +170,11 @@ def click_log_global_job(spark: SparkSession, root: str) -> DataFrame:
     return routing.route_to_one(numbered).select("file", "line_no", "log", "session_id", "shard", "n")
 
 
+def non_null_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct lines whose text is not null; empty lines are kept."""
+    return _lines(spark, root).where(F.col("log").isNotNull()).select("file", "line_no", "log")
+
+
 def lines_per_shard(spark: SparkSession, root: str, shards: int = 2) -> DataFrame:
     """Non-null lines each worker receives under balanced routing, showing its balance."""
     out = click_log_distribution_job(spark, root, shards)
@@ -274,3 +279,10 @@ SELECT file, line_no, log, session_id, ((g - 1) % 2)::INT AS shard, ((g - 1) //
   SELECT file, line_no, log, CASE WHEN len(fs) >= 2 THEN fs[2] END AS session_id,
          row_number() OVER (ORDER BY encode(file), line_no) AS g
   FROM fields WHERE log IS NOT NULL)"""
+
+NON_NULL_LINES_SQL = _SQL_LINES + "SELECT file, line_no, log FROM lines WHERE log IS NOT NULL"
+
+LINES_PER_SHARD_SQL = _SQL_LINES + """
+SELECT ((g - 1) % 2)::INT AS shard, count(*) AS n FROM (
+  SELECT row_number() OVER (ORDER BY encode(file), line_no) AS g FROM lines WHERE log IS NOT NULL)
+GROUP BY 1"""
