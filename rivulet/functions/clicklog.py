@@ -53,8 +53,12 @@ def parse_log_time(text: Column | str) -> Column:
     second 0-59). Independent of the session time zone."""
     t = _col(text)
 
+    # Once the shape is checked, every part sits at a fixed position.
+    starts = {1: (1, 4), 2: (6, 2), 3: (9, 2), 4: (12, 2), 5: (15, 2), 6: (18, 2)}
+
     def part(i: int) -> Column:
-        return F.regexp_extract(t, LOG_TIME_PATTERN, i).cast("int")
+        pos, length = starts[i]
+        return F.substring(t, pos, length).cast("int")
 
     ok = t.rlike(LOG_TIME_PATTERN)
     in_range = (part(4) <= 23) & (part(5) <= 59) & (part(6) <= 59)

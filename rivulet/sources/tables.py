@@ -109,19 +109,24 @@ def read_table_stream(spark: SparkSession, root: str, name: str, files_per_trigg
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
 
 
+# Copies of a line, record or position are identical rows, so a plain DISTINCT collapses them.
+# It plans as a hash aggregate with no aggregate functions, where a de-duplication on the identity
+# columns alone would keep the other columns through a sort-based aggregate.
+
+
 def distinct_lines(track_lines: DataFrame) -> DataFrame:
     """One row per (file, line_no)."""
-    return track_lines.dropDuplicates(IDENTITY["track_lines"])
+    return track_lines.distinct()
 
 
 def distinct_records(kafka_records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset)."""
-    return kafka_records.dropDuplicates(IDENTITY["kafka_records"])
+    return kafka_records.distinct()
 
 
 def distinct_positions(word_log: DataFrame) -> DataFrame:
     """One row per (partition, offset)."""
-    return word_log.dropDuplicates(IDENTITY["word_log"])
+    return word_log.distinct()
 
 
 def messages(sentence_feed: DataFrame) -> DataFrame:
