@@ -1,9 +1,12 @@
-"""Ingesting the sentence feed as a stream: one stored row per msg_id, exactly once.
+"""Ingesting the sentence feed as a stream: each msg_id stored once, exactly once.
 
 Each micro-batch collapses its own replays to the earliest emission, drops msg_ids stored by
 earlier batches, and writes the rest into its own ``batch=<id>`` folder, replacing that folder.
 A micro-batch that is run again after a failure therefore rewrites the same rows and reads only
 earlier batches as already stored, so a restart neither loses nor repeats a message.
+
+A delivery that lost its text (null) is stored, and a later delivery with the text completes it
+with one more row carrying the earliest emission time; ``read_messages`` keeps the completed row.
 """
 
 from __future__ import annotations
@@ -16,17 +19,31 @@ from pyspark.sql import functions as F
 from rivulet.sources.tables import messages, read_table_stream
 from rivulet.streaming.runner import drain, read_parquet_or_empty
 
-MESSAGE_SCHEMA = "msg_id BIGINT, emitted_at TIMESTAMP, sentences STRING, batch BIGINT"
+MESSAGE_SCHEMA = "msg_id BIGINT, emitted_at TIMESTAMP, sentences STRING, completes BOOLEAN, batch BIGINT"
 
 
 def store_new_messages(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
-    """Write this micro-batch's messages not stored before into ``store``; returns them."""
+    """Write this micro-batch's messages not stored before into ``store``; returns them with
+    ``completes`` true for rows that complete a message stored earlier without text."""
     spark = batch.sparkSession
     stored = read_parquet_or_empty(spark, store, MESSAGE_SCHEMA).where(F.col("batch") < F.lit(batch_id))
-    fresh = messages(batch).join(stored.select("msg_id"), "msg_id", "left_anti")
+    per_id = stored.groupBy("msg_id").agg(
+        F.min("emitted_at").alias("_prev"), F.count_if(F.col("sentences").isNotNull()).alias("_texts")
+    )
+    fresh = (
+        messages(batch)
+        .join(per_id, "msg_id", "left")
+        .where(F.col("_prev").isNull() | ((F.col("_texts") == 0) & F.col("sentences").isNotNull()))
+        .select(
+            "msg_id",
+            F.least("emitted_at", "_prev").alias("emitted_at"),
+            "sentences",
+            F.col("_prev").isNotNull().alias("completes"),
+        )
+    )
     target = os.path.join(store, f"batch={batch_id}")
     fresh.write.mode("overwrite").parquet(target)
-    return spark.read.schema("msg_id BIGINT, emitted_at TIMESTAMP, sentences STRING").parquet(target)
+    return spark.read.schema("msg_id BIGINT, emitted_at TIMESTAMP, sentences STRING, completes BOOLEAN").parquet(target)
 
 
 def run_sentence_ingest(spark: SparkSession, root: str, store: str, checkpoint: str, files_per_trigger: int | None = None) -> None:
@@ -37,5 +54,9 @@ def run_sentence_ingest(spark: SparkSession, root: str, store: str, checkpoint:
 
 
 def read_messages(spark: SparkSession, store: str) -> DataFrame:
-    """The ingested messages ``(msg_id, emitted_at, sentences)``."""
-    return read_parquet_or_empty(spark, store, MESSAGE_SCHEMA).select("msg_id", "emitted_at", "sentences")
+    """The ingested messages ``(msg_id, emitted_at, sentences)``, one row per msg_id."""
+    rows = read_parquet_or_empty(spark, store, MESSAGE_SCHEMA)
+    firsts = rows.where(~F.col("completes"))
+    completions = rows.where(F.col("completes")).select("msg_id", "emitted_at", "sentences")
+    kept = firsts.join(completions.select("msg_id"), "msg_id", "left_anti").select("msg_id", "emitted_at", "sentences")
+    return kept.unionByName(completions)

@@ -23,9 +23,11 @@ MINUTE_MICROS = 60_000_000
 
 
 def window_counts(msgs: DataFrame, micros: int = MINUTE_MICROS) -> DataFrame:
-    """Messages and tokens per tumbling window of emission time, aligned to the epoch (UTC)."""
+    """Messages and tokens per tumbling window of emission time, aligned to the epoch (UTC). A row
+    that completes a message counted before without text adds its tokens only."""
+    new_message = ~F.col("completes") if "completes" in msgs.columns else F.lit(True)
     return msgs.groupBy(floor_time("emitted_at", micros).alias("window_start")).agg(
-        F.count(F.lit(1)).alias("messages"), F.sum(token_count("sentences")).cast("bigint").alias("tokens")
+        F.count_if(new_message).alias("messages"), F.sum(token_count("sentences")).cast("bigint").alias("tokens")
     )
 
 
