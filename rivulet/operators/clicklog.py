@@ -172,3 +172,58 @@ def _cut(df: DataFrame, keys: list[str], gap: int, start: str, end: str, weight:
         F.min(start).alias("_start"), F.max(end).alias("_end"), hits_expr.alias("_hits")
     )
     return out.select(*grouping, "_start", "_end", "_hits")
+
+
+def crawler_scores(h: DataFrame, bucket_seconds: int = VISIT_BUCKET_SECONDS) -> DataFrame:
+    """Per session, features that separate automated crawlers from people, and a score in [0, 1].
+
+    Features: hits; active hours between first and last valid time; hits per active hour; the
+    coefficient of variation of gaps between consecutive hits (crawlers request at steady
+    intervals); distinct hosts; share of hits without a valid time. Gaps are taken within
+    (session, hour) buckets so a hot session is sorted by many tasks; the few gaps across bucket
+    edges are left out.
+
+    The score weighs four parts, each in [0, 1]: volume (0.35; a thousand hits or more scores 1,
+    on a log scale), sustained rate (0.25; five hits an active hour or more scores 1), persistence
+    (0.2; active a day or more scores 1) and regularity (0.2; one minus the gap variation, trusted
+    in proportion to the number of gaps up to twenty)."""
+    timed = h.where(F.col("time").isNotNull()).select("session_id", F.unix_seconds("time").alias("t"))
+    w = Window.partitionBy("session_id", "_b").orderBy("t")
+    gaps = (
+        timed.withColumn("_b", F.floor(F.col("t") / F.lit(bucket_seconds)))
+        .withColumn("gap", F.col("t") - F.lag("t").over(w))
+        .where(F.col("gap").isNotNull())
+        .groupBy("session_id")
+        .agg(
+            F.count(F.lit(1)).alias("_k"),
+            F.sum("gap").cast("double").alias("_s"),
+            F.sum(F.col("gap") * F.col("gap")).cast("double").alias("_s2"),
+        )
+    )
+    base = h.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("hits"),
+        F.count_distinct("host").alias("hosts"),
+        (F.count_if(F.col("time").isNull()) / F.count(F.lit(1))).alias("untimed_share"),
+        ((F.unix_seconds(F.max("time")) - F.unix_seconds(F.min("time"))) / F.lit(3600.0)).alias("active_hours"),
+    )
+    k = F.coalesce(F.col("_k"), F.lit(0))
+    mean = F.col("_s") / F.col("_k")
+    var = F.greatest(F.col("_s2") / F.col("_k") - mean * mean, F.lit(0.0))
+    cv = F.when((k >= 2) & (mean > 0), F.sqrt(var) / mean)
+    hours = F.coalesce(F.col("active_hours"), F.lit(0.0))
+    rate = F.col("hits") / F.greatest(hours, F.lit(1.0))
+    s_volume = F.least(F.log10(F.col("hits").cast("double")) / F.lit(3.0), F.lit(1.0))
+    s_rate = F.least(rate / F.lit(5.0), F.lit(1.0))
+    s_persist = F.least(hours / F.lit(24.0), F.lit(1.0))
+    s_regular = F.coalesce(F.greatest(F.lit(1.0) - cv, F.lit(0.0)), F.lit(0.0)) * F.least(k / F.lit(20.0), F.lit(1.0))
+    score = F.lit(0.35) * s_volume + F.lit(0.25) * s_rate + F.lit(0.2) * s_persist + F.lit(0.2) * s_regular
+    return base.join(gaps, "session_id", "left").select(
+        "session_id",
+        "hits",
+        "hosts",
+        "untimed_share",
+        hours.alias("active_hours"),
+        rate.alias("hits_per_hour"),
+        cv.alias("gap_cv"),
+        score.alias("score"),
+    )

@@ -111,3 +111,59 @@ def to_topic(messages: DataFrame, topic: str, value: str = "message") -> DataFra
     return messages.select(
         F.lit(topic).alias("topic"), F.lit(None).cast("string").alias("key"), F.col(value).alias("value")
     )
+
+
+# Variable parts of a log message, masked in this order to form its template: the line head
+# (time), UUIDs, IPv4 addresses, hex ids, quoted strings, key=value values, paths and numbers.
+TEMPLATE_MASKS = [
+    (r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\s*", ""),
+    (r"\b[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\b", "<UUID>"),
+    (r"\b[0-9]{1,3}(\.[0-9]{1,3}){3}(:[0-9]+)?\b", "<IP>"),
+    (r"\b0x[0-9a-fA-F]+\b|\b[0-9a-fA-F]*[0-9][0-9a-fA-F]*[a-fA-F][0-9a-fA-F]*\b", "<HEX>"),
+    (r"\"[^\"]*\"|'[^']*'", "<STR>"),
+    (r"=[^\s,;]+", "=<*>"),
+    (r"(/[^\s/]+)+/?", "<PATH>"),
+    (r"[-+]?\b[0-9]+(\.[0-9]+)?\b", "<NUM>"),
+]
+
+
+def message_template(line: str = "line"):
+    """The first line of a log message with its variable parts masked (see ``TEMPLATE_MASKS``)
+    and runs of spaces collapsed; multi-line stack traces keep only their first line."""
+    t = F.regexp_replace(F.col(line), r"(?s)[\r\n].*$", "")
+    for pattern, mask in TEMPLATE_MASKS:
+        t = F.regexp_replace(t, pattern, mask)
+    return F.trim(F.regexp_replace(t, r"\s+", " "))
+
+
+def template_counts(lines: DataFrame) -> DataFrame:
+    """Lines per message template. Lines are grouped by level, component and number of message
+    tokens after masking; within a group, a token position that holds more than one value becomes
+    ``<*>``. Output: ``(template, level, component, tokens, lines, example)``."""
+    head = r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3} [^ ]+ \[[^\]]*\]\s*"
+    parsed = with_component(with_level(lines.where(F.col("line").isNotNull())))
+    body = F.when(F.col("component").isNotNull(), F.regexp_replace("line", head, "")).otherwise(F.col("line"))
+    masked = parsed.withColumn("_body", body).withColumn("_t", F.split(message_template("_body"), " "))
+    groups = ["level", "component", "tokens"]
+    masked = masked.withColumn("tokens", F.size("_t"))
+    per_pos = (
+        masked.select(*groups, F.posexplode("_t").alias("pos", "tok"))
+        .groupBy(*groups, "pos")
+        .agg(F.min("tok").alias("_lo"), F.max("tok").alias("_hi"))
+        .withColumn("tok", F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).otherwise(F.lit("<*>")))
+    )
+    shapes = per_pos.groupBy(*groups).agg(
+        F.concat_ws(" ", F.transform(F.array_sort(F.collect_list(F.struct("pos", "tok"))), lambda x: x["tok"])).alias("_shape")
+    )
+    counts = masked.groupBy(*groups).agg(F.count(F.lit(1)).alias("lines"), F.min("line").alias("example"))
+    prefix = F.concat_ws(" ", F.col("level"), F.concat(F.lit("["), F.col("component"), F.lit("]")))
+    return counts.join(shapes, groups, "left").select(
+        F.when(F.col("component").isNotNull(), F.concat_ws(" ", prefix, F.col("_shape")))
+        .otherwise(F.col("_shape"))
+        .alias("template"),
+        "level",
+        "component",
+        F.col("tokens").cast("int").alias("tokens"),
+        "lines",
+        "example",
+    )

@@ -286,3 +286,8 @@ LINES_PER_SHARD_SQL = _SQL_LINES + """
 SELECT ((g - 1) % 2)::INT AS shard, count(*) AS n FROM (
   SELECT row_number() OVER (ORDER BY encode(file), line_no) AS g FROM lines WHERE log IS NOT NULL)
 GROUP BY 1"""
+
+
+def crawler_session_detection(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions scored by how likely they come from an automated crawler, highest first."""
+    return clicklog.crawler_scores(_hits(spark, root))

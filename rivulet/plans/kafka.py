@@ -104,3 +104,8 @@ SELECT topic, partition, min("offset") AS first_offset, max("offset") AS last_of
 FROM recs GROUP BY topic, partition"""
 
 KAFKA_KEY_COUNTS_SQL = _SQL_RECORDS + "SELECT topic, key, count(*) AS records FROM recs GROUP BY topic, key"
+
+
+def log_template_mining(spark: SparkSession, root: str) -> DataFrame:
+    """mylog lines grouped into message templates (variable parts masked), with line counts."""
+    return records.template_counts(_topic_lines(spark, root))

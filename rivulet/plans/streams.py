@@ -60,6 +60,15 @@ def log_filter_job(spark: SparkSession, root: str) -> DataFrame:
     return records.read_alerts(spark, out)
 
 
+def log_filter_exactly_once(spark: SparkSession, root: str) -> DataFrame:
+    """The WARN filter run, stopped and run again on one checkpoint, delivered once per record:
+    (topic, key, value, source_partition, source_offset)."""
+    out, ck = _dirs(spark, "log_filter_exactly_once")
+    for _ in range(2):
+        records.run_log_filter_exactly_once(read_table_stream(spark, root, "kafka_records"), out, ck)
+    return records.read_delivered(spark, out)
+
+
 def stream_warn_window_counts(spark: SparkSession, root: str) -> DataFrame:
     """Closed five-minute WARN counts under a ten-minute watermark."""
     out, ck = _dirs(spark, "stream_warn_window_counts")

@@ -9,11 +9,13 @@ columns kept in the state store.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.records import decode_lines, filter_contains, to_topic
-from rivulet.sinks.kafka import source_options, stream_writer
+from rivulet.sinks.kafka import source_options, stream_writer, write_batch
 from rivulet.streaming.runner import drain, read_parquet_or_empty
 
 SOURCE_TOPIC = "mylog"
@@ -68,3 +70,49 @@ def warn_window_counts(
 def run_warn_window_counts(records: DataFrame, out: str, checkpoint: str) -> None:
     """Write closed WARN window counts to the parquet folder ``out``."""
     drain(warn_window_counts(records).writeStream.format("parquet").outputMode("append"), checkpoint, path=out)
+
+
+DELIVERY_SCHEMA = "topic STRING, key STRING, value STRING, source_partition INT, source_offset BIGINT, batch BIGINT"
+
+
+def deliver_alerts(batch: DataFrame, batch_id: int, out: str, brokers: str | None = None) -> None:
+    """Deliver one micro-batch of alerts exactly once.
+
+    The batch's rows replace the folder ``out/batch=<id>``: a micro-batch run again after a failure
+    has the same id and the same rows, so the table ends with each record once. With ``brokers``
+    the rows are also produced to Kafka, keyed by their source partition and offset, and a marker
+    ``out/_delivered/batch=<id>`` is written after the send; a rerun whose marker exists skips the
+    send. A failure between the send and the marker can resend one batch, whose records carry the
+    same keys, so a consumer or a compacted topic keeps each once."""
+    spark = batch.sparkSession
+    target = os.path.join(out, f"batch={batch_id}")
+    batch.write.mode("overwrite").parquet(target)
+    if brokers:
+        marker = os.path.join(out, "_delivered", f"batch={batch_id}")
+        if read_parquet_or_empty(spark, marker, "n BIGINT").count() == 0:
+            sent = spark.read.parquet(target).select(
+                "topic",
+                F.concat_ws(":", F.lit(SOURCE_TOPIC), F.col("source_partition"), F.col("source_offset")).alias("key"),
+                "value",
+            )
+            write_batch(sent, brokers)
+            spark.createDataFrame([(1,)], "n BIGINT").write.mode("overwrite").parquet(marker)
+
+
+def run_log_filter_exactly_once(records: DataFrame, out: str, checkpoint: str, brokers: str | None = None) -> None:
+    """The WARN filter delivered exactly once per record across failures and restarts."""
+    mine = records.where(F.col("topic") == F.lit(SOURCE_TOPIC)).dropDuplicates(["topic", "partition", "offset"])
+    kept = filter_contains(decode_lines(mine), "line", NEEDLE)
+    alerts = kept.select(
+        F.lit(ALERT_TOPIC).alias("topic"),
+        F.lit(None).cast("string").alias("key"),
+        F.col("line").alias("value"),
+        F.col("partition").alias("source_partition"),
+        F.col("offset").alias("source_offset"),
+    )
+    drain(alerts.writeStream.foreachBatch(lambda df, bid: deliver_alerts(df, bid, out, brokers)), checkpoint)
+
+
+def read_delivered(spark: SparkSession, out: str) -> DataFrame:
+    """Delivered alerts ``(topic, key, value, source_partition, source_offset)``."""
+    return read_parquet_or_empty(spark, out, DELIVERY_SCHEMA).drop("batch")

@@ -180,3 +180,12 @@ def test_streams_equal_batch_on_tables(spark):
     )
     got = streams.stream_tokens_per_minute(spark, root)
     assert got.agg(F.sum("messages")).first()[0] == batch_sentences.word_stats(spark, root).first().messages
+
+
+def test_alert_delivery_rerun_is_idempotent(spark, scratch):
+    rows = [("mylog_ERROR", None, "x WARN a", 0, 1), ("mylog_ERROR", None, "WARNING b", 0, 2)]
+    batch = spark.createDataFrame(rows, "topic string, key string, value string, source_partition int, source_offset bigint")
+    out = os.path.join(scratch, "alerts")
+    records.deliver_alerts(batch, 3, out)
+    records.deliver_alerts(batch, 3, out)
+    assert records.read_delivered(spark, out).count() == 2
