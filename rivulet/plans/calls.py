@@ -54,7 +54,7 @@ def retried_calls(spark: SparkSession, root: str) -> DataFrame:
     return ops.retried_calls(read_table(spark, root, "requests"))
 
 
-# ---- reference SQL (DuckDB, tables as views named after them) ---------------------------------
+# ---- the same results stated in SQL (DuckDB, tables as views named after them) -----------------
 
 _SQL_ANSWERS = r"""
 WITH calls AS (

@@ -181,7 +181,7 @@ def lines_per_shard(spark: SparkSession, root: str, shards: int = 2) -> DataFram
     return out.groupBy("shard").agg(F.count("log").alias("n"))
 
 
-# ---- reference SQL (DuckDB, tables as views named after them) ---------------------------------
+# ---- the same results stated in SQL (DuckDB, tables as views named after them) -----------------
 
 _SQL_LINES = r"""
 WITH lines AS (

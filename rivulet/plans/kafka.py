@@ -75,7 +75,7 @@ def kafka_decode_errors(spark: SparkSession, root: str) -> DataFrame:
     return records.decode_errors(_records(spark, root))
 
 
-# ---- reference SQL (DuckDB, tables as views named after them) ---------------------------------
+# ---- the same results stated in SQL (DuckDB, tables as views named after them) -----------------
 # DuckDB cannot decode invalid UTF-8 with replacement, so the statements that need the text of
 # every record are omitted; the tests check those against a decoding done in Python.
 

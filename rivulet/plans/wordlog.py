@@ -72,7 +72,7 @@ def ledger_compaction(spark: SparkSession, root: str) -> DataFrame:
     return batches.compact_ledger(read_table(spark, root, "count_ledger"))
 
 
-# ---- reference SQL (DuckDB, tables as views named after them) ---------------------------------
+# ---- the same results stated in SQL (DuckDB, tables as views named after them) -----------------
 
 _SQL_BATCHES = """
 WITH pos AS (
