@@ -20,8 +20,9 @@ from rivulet.functions.clicklog import (
 from rivulet.operators.sequence import chunk_of, running
 
 VISIT_GAP_SECONDS = 30 * 60
-# Time bucket for the first pass of sessionising; bounds the hits one task sorts for a hot session.
-VISIT_BUCKET_SECONDS = 3600
+# Time bucket for the first pass of sessionising and for gap statistics; bounds the hits one task
+# sorts for a hot session to that session's hits in ten minutes. The result does not depend on it.
+VISIT_BUCKET_SECONDS = 600
 LINES_PER_CHUNK = 1 << 20
 
 
@@ -180,7 +181,7 @@ def crawler_scores(h: DataFrame, bucket_seconds: int = VISIT_BUCKET_SECONDS) ->
     Features: hits; active hours between first and last valid time; hits per active hour; the
     coefficient of variation of gaps between consecutive hits (crawlers request at steady
     intervals); distinct hosts; share of hits without a valid time. Gaps are taken within
-    (session, hour) buckets so a hot session is sorted by many tasks; the few gaps across bucket
+    (session, ten-minute) buckets so a hot session is sorted by many tasks; the few gaps across bucket
     edges are left out.
 
     The score weighs four parts, each in [0, 1]: volume (0.35; a thousand hits or more scores 1,
