@@ -22,10 +22,20 @@ def _col(c: Column | str) -> Column:
 
 
 def log_fields(log: Column | str) -> Column:
-    """The line's TAB-separated fields after trailing TABs are removed; null for a null line."""
+    """All of the line's TAB-separated fields after trailing TABs are removed; null for a null line."""
     return F.split(rtrim_char(_col(log), "\t"), "\t")
 
 
+def _head_fields(log: Column | str) -> Column:
+    # Fields 1 to 3 and the unsplit rest: long trailing fields are never split.
+    return F.split(rtrim_char(_col(log), "\t"), "\t", 4)
+
+
+def has_session(log: Column | str) -> Column:
+    """True when the line has at least two fields; false for a null line."""
+    return F.coalesce(F.size(_head_fields(log)) >= 2, F.lit(False))
+
+
 def field_count(log: Column | str) -> Column:
     """Number of fields of ``log_fields`` (0 for a null line)."""
     return F.coalesce(F.size(log_fields(log)), F.lit(0))
@@ -33,39 +43,29 @@ def field_count(log: Column | str) -> Column:
 
 def host_of(log: Column | str) -> Column:
     """Field 1 of a line that has at least two fields, else null."""
-    f = log_fields(log)
+    f = _head_fields(log)
     return F.when(F.size(f) >= 2, F.get(f, 0))
 
 
 def session_id_of(log: Column | str) -> Column:
     """Field 2 (the session id), or null when the line has fewer than two fields."""
-    return F.get(log_fields(log), 1)
+    return F.get(_head_fields(log), 1)
 
 
 def time_text_of(log: Column | str) -> Column:
     """Field 3 with one trailing CR removed, or null when there is no field 3."""
-    return F.regexp_replace(F.get(log_fields(log), 2), "\r\\z", "")
+    return F.regexp_replace(F.get(_head_fields(log), 2), "\r\\z", "")
 
 
 def parse_log_time(text: Column | str) -> Column:
     """TIMESTAMP (UTC) of a 'YYYY-MM-DD HH:MM:SS' text, or null unless the text has exactly that
     shape and names a real calendar time (month 1-12, a day of that month, hour 0-23, minute and
-    second 0-59). Independent of the session time zone."""
+    second 0-59). The shape is checked by a pattern, the calendar by Spark's strict datetime parser
+    given an explicit UTC offset, so the session time zone plays no part. The text is referenced
+    twice only, which keeps the expression small wherever the optimizer inlines it."""
     t = _col(text)
-
-    # Once the shape is checked, every part sits at a fixed position.
-    starts = {1: (1, 4), 2: (6, 2), 3: (9, 2), 4: (12, 2), 5: (15, 2), 6: (18, 2)}
-
-    def part(i: int) -> Column:
-        pos, length = starts[i]
-        return F.substring(t, pos, length).cast("int")
-
-    ok = t.rlike(LOG_TIME_PATTERN)
-    in_range = (part(4) <= 23) & (part(5) <= 59) & (part(6) <= 59)
-    return F.when(
-        ok & in_range,
-        F.try_make_timestamp(part(1), part(2), part(3), part(4), part(5), part(6), F.lit("UTC")),
-    )
+    parsed = F.try_to_timestamp(F.concat(t, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z"))
+    return F.when(t.rlike(LOG_TIME_PATTERN), parsed)
 
 
 def hour_of(ts: Column | str) -> Column:

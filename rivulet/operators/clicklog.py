@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.clicklog import (
-    field_count,
+    has_session,
+    host_of,
     hour_of,
-    log_fields,
     parse_log_time,
     session_id_of,
+    time_text_of,
 )
 from rivulet.operators.sequence import chunk_of, running
 
@@ -34,15 +35,12 @@ def with_session_id(lines: DataFrame) -> DataFrame:
 def hits(lines: DataFrame) -> DataFrame:
     """Lines that are hits, with ``host``, ``session_id``, ``time_text`` and ``time`` (null when
     not a valid time)."""
-    f = log_fields("log")
     return (
-        lines.withColumn("_f", f)
-        .where(F.size("_f") >= 2)
-        .withColumn("host", F.get("_f", 0))
-        .withColumn("session_id", F.get("_f", 1))
-        .withColumn("time_text", F.regexp_replace(F.get("_f", 2), "\r\\z", ""))
+        lines.where(has_session("log"))
+        .withColumn("host", host_of("log"))
+        .withColumn("session_id", session_id_of("log"))
+        .withColumn("time_text", time_text_of("log"))
         .withColumn("time", parse_log_time("time_text"))
-        .drop("_f")
     )
 
 
@@ -86,7 +84,7 @@ def invalid_time_lines(h: DataFrame) -> DataFrame:
 
 def quarantine(lines: DataFrame) -> DataFrame:
     """Lines from which no session id can be taken, with ``reason`` 'null_line' or 'no_session'."""
-    return lines.where(F.col("log").isNull() | (field_count("log") < 2)).select(
+    return lines.where(~has_session("log")).select(
         "file",
         "line_no",
         "log",
@@ -105,7 +103,7 @@ def file_line_counts(track_lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         (F.sum("_rows") - F.count(F.lit(1))).alias("copies"),
         F.count_if(F.col("log").isNull()).alias("null_lines"),
-        F.count_if(field_count("log") >= 2).alias("hits"),
+        F.count_if(has_session("log")).alias("hits"),
         F.max("line_no").alias("max_line_no"),
     )
 
