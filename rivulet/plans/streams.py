@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rivulet.session import new_run_dir
 from rivulet.sources.tables import read_table_stream
 from rivulet.streaming import calls, clicklog, ledger, messages, records, sentences, words
+from rivulet.streaming.runner import read_parquet_or_empty
 
 
 def _dirs(spark: SparkSession, job: str) -> tuple[str, str]:
@@ -73,7 +74,7 @@ def stream_warn_window_counts(spark: SparkSession, root: str) -> DataFrame:
     """Closed five-minute WARN counts under a ten-minute watermark."""
     out, ck = _dirs(spark, "stream_warn_window_counts")
     records.run_warn_window_counts(read_table_stream(spark, root, "kafka_records"), out, ck)
-    return spark.read.parquet(out) if os.listdir(out) else spark.createDataFrame([], "window_start TIMESTAMP, window_end TIMESTAMP, warn_records BIGINT")
+    return read_parquet_or_empty(spark, out, "window_start TIMESTAMP, window_end TIMESTAMP, warn_records BIGINT")
 
 
 def request_reply_job(spark: SparkSession, root: str) -> DataFrame:
@@ -101,7 +102,7 @@ def stream_hourly_hits_watermark(spark: SparkSession, root: str) -> DataFrame:
     """Closed hourly hit counts per host: (host, hour, hits)."""
     out, ck = _dirs(spark, "stream_hourly_hits_watermark")
     clicklog.run_hourly_host_hits(read_table_stream(spark, root, "track_lines"), out, ck)
-    return spark.read.parquet(out) if os.listdir(out) else spark.createDataFrame([], "host STRING, hour TIMESTAMP, hits BIGINT")
+    return read_parquet_or_empty(spark, out, "host STRING, hour TIMESTAMP, hits BIGINT")
 
 
 def stream_tokens_per_minute(spark: SparkSession, root: str) -> DataFrame:

@@ -130,7 +130,9 @@ def commit_new_batches(spark: SparkSession, totals: DataFrame, stored: DataFrame
     state = batches.stored_state(stored).first()
     last_txid, last_total = (state["txid"], state["total"]) if state else (0, 0)
     fresh = totals.where(F.col("txid") > F.lit(last_txid))
-    ledger.commit_entries(batches.running_totals(fresh, base=last_total), ledger_dir, batches.GLOBAL_COUNT)
+    ledger.commit_entries(
+        batches.running_totals(fresh, base=last_total), ledger_dir, batches.GLOBAL_COUNT, last_txid + 1
+    )
 
 
 def run_transactional_count(spark: SparkSession, word_log: DataFrame, ledger_dir: str) -> DataFrame:

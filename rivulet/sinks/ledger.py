@@ -1,8 +1,9 @@
 """An append-only ledger of committed totals, one entry per transaction id.
 
-Entries are written in one folder per commit, named by the commit's txid range and replaced as a
-whole, so writing the same commit again leaves the ledger as it was. A reader sees whole commits
-only: Spark writes a folder's files under a temporary name and moves them in at job commit.
+Entries are written in one folder per commit, named by the first txid it holds (the txid after the
+last stored one) and replaced as a whole, so writing the same commit again leaves the ledger as it
+was. A reader sees whole commits only: Spark writes a folder's files under a temporary name and
+moves them in at job commit.
 """
 
 from __future__ import annotations
@@ -18,13 +19,10 @@ from rivulet.sources.tables import COUNT_LEDGER
 ENTRY_COLUMNS = ["name", "txid", "n", "total", "committed_at"]
 
 
-def commit_entries(entries: DataFrame, ledger_dir: str, name: str) -> str | None:
-    """Append ``(txid, n, total)`` rows under counter ``name`` as one commit; returns the commit
-    folder, or None when there is nothing to commit. The folder is named by the txid range."""
-    bounds = entries.agg(F.min("txid").alias("lo"), F.max("txid").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return None
-    folder = os.path.join(ledger_dir, f"commit={bounds['lo']:020d}-{bounds['hi']:020d}")
+def commit_entries(entries: DataFrame, ledger_dir: str, name: str, first_txid: int) -> str:
+    """Append ``(txid, n, total)`` rows, all with txid >= ``first_txid``, under counter ``name`` as
+    one commit; returns the commit folder. An empty commit leaves an empty folder."""
+    folder = os.path.join(ledger_dir, f"commit={first_txid:020d}")
     (
         entries.select(
             F.lit(name).alias("name"), "txid", "n", "total", F.current_timestamp().alias("committed_at")

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -26,13 +25,9 @@ def drain(writer: DataStreamWriter, checkpoint: str, path: str | None = None) ->
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The parquet table at ``path``, or an empty one of ``schema`` before the first write."""
-    if _has_files(path):
+    try:
         return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
-def _has_files(path: str) -> bool:
-    local = path[len("file:") :] if path.startswith("file:") else path
-    if "://" in local:
-        return True
-    return os.path.isdir(local) and any(not n.startswith((".", "_")) for n in os.listdir(local))
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
+        return spark.createDataFrame([], schema)
