@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rivulet.operators import calls as ops
+from rivulet.session import new_run_dir
+from rivulet.sinks import tables
 from rivulet.sources.tables import calls as distinct_calls
 from rivulet.sources.tables import read_table
 
@@ -33,10 +38,22 @@ def request_responses(spark: SparkSession, root: str) -> DataFrame:
     return ops.add_int_args(_calls(spark, root)).select("request_id", "result", "status", "return_info")
 
 
+def run_request_quarantine(requests: DataFrame, answers: str, quarantine: str, func: str = FUNCTION) -> None:
+    """Answer the calls of ``func`` into ``answers`` and set the bad ones aside, with their
+    arguments and return address, in ``quarantine``."""
+    answered = ops.add_int_args(distinct_calls(ops.select_function(requests, func))).select(
+        "request_id", "args", "return_info", "result", "status"
+    )
+    tables.split_write(answered, F.col("status") == F.lit(ops.BAD_REQUEST), answers, quarantine)
+
+
 def request_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """The function's calls whose arguments are not two valid 32-bit integers."""
-    answered = ops.add_int_args(_calls(spark, root))
-    return answered.where(answered.status == ops.BAD_REQUEST).select("request_id", "args", "return_info")
+    """The function's calls whose arguments are not two valid 32-bit integers, as written to the
+    quarantine table."""
+    run = new_run_dir(spark, "request_quarantine")
+    good, bad = os.path.join(run, "answers"), os.path.join(run, "quarantine")
+    run_request_quarantine(read_table(spark, root, "requests"), good, bad)
+    return spark.read.parquet(bad).select("request_id", "args", "return_info")
 
 
 def request_status_summary(spark: SparkSession, root: str) -> DataFrame:

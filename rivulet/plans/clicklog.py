@@ -8,9 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.clicklog import hour_of
+import os
+
+from rivulet.functions.clicklog import has_session, hour_of
 from rivulet.operators import clicklog, routing, sketches
-from rivulet.sources.tables import distinct_lines, read_table
+from rivulet.session import new_run_dir
+from rivulet.sinks import tables
+from rivulet.sources.tables import TRACK_LINES, distinct_lines, read_table
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -21,9 +25,19 @@ def _hits(spark: SparkSession, root: str) -> DataFrame:
     return clicklog.hits(_lines(spark, root))
 
 
+def run_track_line_ingest(lines: DataFrame, table: str) -> None:
+    """Load lines ``(file, line_no, log)`` into ``table``, each (file, line_no) once: redelivered
+    copies collapse and lines already loaded are skipped, so loading the same files again adds
+    no rows. ``lines`` may come from ``sources.text_files.read_text_lines``."""
+    tables.append_new(distinct_lines(lines.select("file", "line_no", "log")), table, ["file", "line_no"])
+
+
 def track_line_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """One row per distinct line, log exactly as given."""
-    return _lines(spark, root).select("file", "line_no", "log")
+    """The click-log lines loaded twice into a fresh table, which holds each line once."""
+    table = os.path.join(new_run_dir(spark, "track_line_ingest"), "lines")
+    for _ in range(2):
+        run_track_line_ingest(read_table(spark, root, "track_lines"), table)
+    return tables.read_table_folder(spark, table, TRACK_LINES).select("file", "line_no", "log")
 
 
 def extract_session_id(spark: SparkSession, root: str) -> DataFrame:
@@ -31,9 +45,20 @@ def extract_session_id(spark: SparkSession, root: str) -> DataFrame:
     return clicklog.with_session_id(_lines(spark, root)).select("file", "line_no", "log", "session_id")
 
 
+def run_track_line_quarantine(lines: DataFrame, good: str, quarantine: str) -> None:
+    """Write distinct lines with a session id to ``good`` and the others, with the reason
+    'null_line' or 'no_session', to ``quarantine``."""
+    once = clicklog.with_session_id(distinct_lines(lines))
+    reason = F.when(F.col("log").isNull(), F.lit("null_line")).otherwise(F.lit("no_session"))
+    tables.split_write(once, ~has_session("log"), good, quarantine, reason)
+
+
 def track_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Lines without a session id, with the reason."""
-    return clicklog.quarantine(_lines(spark, root))
+    """Lines without a session id, with the reason, as written to the quarantine table."""
+    run = new_run_dir(spark, "track_line_quarantine")
+    good, bad = os.path.join(run, "lines"), os.path.join(run, "quarantine")
+    run_track_line_quarantine(read_table(spark, root, "track_lines"), good, bad)
+    return spark.read.parquet(bad).select("file", "line_no", "log", "reason")
 
 
 def session_hits(spark: SparkSession, root: str) -> DataFrame:
@@ -79,9 +104,18 @@ def hourly_host_hits(spark: SparkSession, root: str) -> DataFrame:
     return clicklog.hourly_host_hits(_hits(spark, root))
 
 
+def run_time_quarantine(lines: DataFrame, good: str, quarantine: str) -> None:
+    """Write hits with a valid time to ``good`` and hits without one to ``quarantine``."""
+    h = clicklog.hits(distinct_lines(lines)).select("file", "line_no", "host", "session_id", "time_text", "time")
+    tables.split_write(h, F.col("time").isNull(), good, quarantine)
+
+
 def invalid_time_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Hits without a valid time, with their time text."""
-    return clicklog.invalid_time_lines(_hits(spark, root))
+    """Hits without a valid time, with their time text, as written to the quarantine table."""
+    run = new_run_dir(spark, "invalid_time_lines")
+    good, bad = os.path.join(run, "timed"), os.path.join(run, "quarantine")
+    run_time_quarantine(read_table(spark, root, "track_lines"), good, bad)
+    return spark.read.parquet(bad).select("file", "line_no", "time_text")
 
 
 def session_visits(spark: SparkSession, root: str) -> DataFrame:

@@ -3,12 +3,15 @@ A row is one (partition, offset); redelivered copies count once."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rivulet.operators import batches
 from rivulet.session import new_run_dir
-from rivulet.sinks import ledger
+from rivulet.sinks import ledger, tables
 from rivulet.sources.tables import distinct_positions, read_table
 
 
@@ -67,9 +70,28 @@ def partition_batch_summary(spark: SparkSession, root: str) -> DataFrame:
     return batches.partition_summary(distinct_positions(read_table(spark, root, "word_log")))
 
 
+def run_ledger_compaction(stored: DataFrame, root: str) -> int:
+    """Rewrite a ledger as its compacted rows, one per counter name, into the next version under
+    ``root``; readers see the previous version until it is complete. Returns the version."""
+    return tables.write_version(batches.compact_ledger(stored), root)
+
+
+COMPACTED_LEDGER = T.StructType(
+    [
+        T.StructField("name", T.StringType()),
+        T.StructField("txid", T.LongType()),
+        T.StructField("total", T.LongType()),
+        T.StructField("committed_at", T.TimestampType()),
+        T.StructField("commits", T.LongType()),
+    ]
+)
+
+
 def ledger_compaction(spark: SparkSession, root: str) -> DataFrame:
-    """The stored count ledger compacted to one current row per counter name."""
-    return batches.compact_ledger(read_table(spark, root, "count_ledger"))
+    """The stored count ledger compacted to one current row per counter name, as rewritten."""
+    out = os.path.join(new_run_dir(spark, "ledger_compaction"), "ledger")
+    run_ledger_compaction(read_table(spark, root, "count_ledger"), out)
+    return tables.read_current(spark, out, COMPACTED_LEDGER)
 
 
 # ---- the same results stated in SQL (DuckDB, tables as views named after them) -----------------

@@ -134,3 +134,25 @@ def test_routing_laws(spark):
         by_key.setdefault(r.key, set()).add(r.shard)
     assert all(len(s) == 1 for s in by_key.values())
     assert routing.route_to_all(df, 2).count() == 202
+
+
+def test_versioned_rewrite_reads_latest_complete_version(spark, scratch):
+    from rivulet.sinks import tables
+
+    root = scratch + "/ledger"
+    a = spark.createDataFrame([("GLOBAL-COUNT", 3)], "name string, txid bigint")
+    b = spark.createDataFrame([("GLOBAL-COUNT", 4), ("other", 1)], "name string, txid bigint")
+    assert tables.read_current(spark, root, a.schema).count() == 0
+    assert tables.write_version(a, root) == 1
+    assert tables.write_version(b, root) == 2
+    assert sorted(tuple(r) for r in tables.read_current(spark, root, a.schema).collect()) == [("GLOBAL-COUNT", 4), ("other", 1)]
+
+
+def test_append_new_loads_each_key_once(spark, scratch):
+    from rivulet.sinks import tables
+
+    path = scratch + "/t"
+    rows = spark.createDataFrame([("f", 1, "a"), ("f", 2, None)], "file string, line_no bigint, log string")
+    tables.append_new(rows, path, ["file", "line_no"])
+    tables.append_new(rows.union(spark.createDataFrame([("g", 1, "b")], rows.schema)), path, ["file", "line_no"])
+    assert tables.read_table_folder(spark, path, rows.schema).count() == 3
