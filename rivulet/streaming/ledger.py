@@ -20,16 +20,24 @@ from rivulet.streaming.runner import drain, read_parquet_or_empty
 ENTRY_SCHEMA = "n BIGINT, txid BIGINT"
 
 
-def run_stream_global_count(positions: DataFrame, ledger_dir: str, checkpoint: str) -> None:
-    """Commit one ledger entry per micro-batch of the word-log stream ``positions``."""
-    once = positions.dropDuplicates(["partition", "offset"])
+def distinct_positions(positions: DataFrame) -> DataFrame:
+    """The word-log stream with redelivered positions dropped (ids kept in state)."""
+    return positions.dropDuplicates(["partition", "offset"])
+
+
+def commit_micro_batch(batch: DataFrame, batch_id: int, ledger_dir: str) -> None:
+    """Replace the ledger entry of transaction ``batch_id + 1`` with the batch's row count."""
+    batch.agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
+        os.path.join(ledger_dir, f"txid={batch_id + 1}")
+    )
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        batch.agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
-            os.path.join(ledger_dir, f"txid={batch_id + 1}")
-        )
 
-    drain(once.writeStream.foreachBatch(commit), checkpoint)
+def run_stream_global_count(positions: DataFrame, ledger_dir: str, checkpoint: str) -> None:
+    """Commit one ledger entry per micro-batch of the word-log stream ``positions``."""
+    writer = distinct_positions(positions).writeStream.foreachBatch(
+        lambda df, bid: commit_micro_batch(df, bid, ledger_dir)
+    )
+    drain(writer, checkpoint)
 
 
 def read_running_totals(spark: SparkSession, ledger_dir: str) -> DataFrame:
