@@ -1,12 +1,13 @@
 """Ingesting the sentence feed as a stream: each msg_id stored once, exactly once.
 
-Each micro-batch collapses its own replays to the earliest emission, drops msg_ids stored by
-earlier batches, and writes the rest into its own ``batch=<id>`` folder, replacing that folder.
-A micro-batch that is run again after a failure therefore rewrites the same rows and reads only
-earlier batches as already stored, so a restart neither loses nor repeats a message.
-
-A delivery that lost its text (null) is stored, and a later delivery with the text completes it
-with one more row carrying the earliest emission time; ``read_messages`` keeps the completed row.
+A streaming aggregation keyed by msg_id keeps, in the checkpointed state store, each message's
+earliest emission, its text (a delivery with text is preferred over one whose text was lost), the
+micro-batch time it was first seen and the time its text was first seen. Every micro-batch emits
+the messages it touched; those first seen in this micro-batch are new rows, and a message stored
+earlier without text whose text arrives now gets a completing row. Nothing already stored is read.
+Each micro-batch writes its rows to its own ``batch=<id>`` folder, replacing it, so a micro-batch
+run again after a failure rewrites the same rows; ``read_messages`` keeps the completed row of a
+message. A message's earliest emission is expected to arrive no later than its replays.
 """
 
 from __future__ import annotations
@@ -16,42 +17,59 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.sources.tables import messages, read_table_stream
+from rivulet.sources.tables import read_table_stream
 from rivulet.streaming.runner import drain, read_parquet_or_empty
 
 MESSAGE_SCHEMA = "msg_id BIGINT, emitted_at TIMESTAMP, sentences STRING, completes BOOLEAN, batch BIGINT"
 
 
-def store_new_messages(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
-    """Write this micro-batch's messages not stored before into ``store``; returns them with
-    ``completes`` true for rows that complete a message stored earlier without text."""
-    spark = batch.sparkSession
-    stored = read_parquet_or_empty(spark, store, MESSAGE_SCHEMA).where(F.col("batch") < F.lit(batch_id))
-    per_id = stored.groupBy("msg_id").agg(
-        F.min("emitted_at").alias("_prev"), F.count_if(F.col("sentences").isNotNull()).alias("_texts")
+def message_state(stream: DataFrame) -> DataFrame:
+    """Per msg_id: earliest emission, preferred text and when (micro-batch time) the id and its
+    text were first and last seen."""
+    timed = stream.withColumn("_now", F.current_timestamp())
+    now = F.col("_now")
+    return timed.groupBy("msg_id").agg(
+        F.min("emitted_at").alias("emitted_at"),
+        F.min_by("sentences", F.struct(F.col("sentences").isNull(), F.col("emitted_at"))).alias("sentences"),
+        F.min(now).alias("_first_seen"),
+        F.min(F.when(F.col("sentences").isNotNull(), now)).alias("_first_text"),
+        F.max(now).alias("_last_seen"),
     )
-    fresh = (
-        messages(batch)
-        .join(per_id, "msg_id", "left")
-        .where(F.col("_prev").isNull() | ((F.col("_texts") == 0) & F.col("sentences").isNotNull()))
-        .select(
-            "msg_id",
-            F.least("emitted_at", "_prev").alias("emitted_at"),
-            "sentences",
-            F.col("_prev").isNotNull().alias("completes"),
-        )
+
+
+def new_rows(updated: DataFrame) -> DataFrame:
+    """From one micro-batch of updated message states, the rows to store: new messages, and
+    completions of messages stored earlier without text (``completes``)."""
+    is_new = F.col("_first_seen") == F.col("_last_seen")
+    completes = ~is_new & (F.col("_first_text") == F.col("_last_seen"))
+    return updated.where(is_new | completes).select(
+        "msg_id", "emitted_at", "sentences", completes.alias("completes")
     )
+
+
+def store_batch(updated: DataFrame, batch_id: int, store: str) -> DataFrame:
+    """Write a micro-batch's new rows to ``store/batch=<id>``; returns them as written."""
     target = os.path.join(store, f"batch={batch_id}")
-    fresh.write.mode("overwrite").parquet(target)
-    return spark.read.schema("msg_id BIGINT, emitted_at TIMESTAMP, sentences STRING, completes BOOLEAN").parquet(target)
+    new_rows(updated).write.mode("overwrite").parquet(target)
+    return updated.sparkSession.read.schema("msg_id BIGINT, emitted_at TIMESTAMP, sentences STRING, completes BOOLEAN").parquet(target)
 
 
-def run_sentence_ingest(spark: SparkSession, root: str, store: str, checkpoint: str, files_per_trigger: int | None = None) -> None:
-    """Ingest the sentence feed under ``root`` into ``store`` until the available input is used."""
+def ingest_writer(spark: SparkSession, root: str, store: str, files_per_trigger: int | None = None, on_rows=None):
+    """The streaming writer of the ingestion; ``on_rows(rows, batch_id)`` sees each micro-batch's
+    stored rows."""
     stream = read_table_stream(spark, root, "sentence_feed", files_per_trigger)
-    writer = stream.writeStream.foreachBatch(lambda df, bid: store_new_messages(df, bid, store))
-    drain(writer, checkpoint)
 
+    def write(updated: DataFrame, batch_id: int) -> None:
+        rows = store_batch(updated, batch_id, store)
+        if on_rows is not None:
+            on_rows(rows, batch_id)
+
+    return message_state(stream).writeStream.outputMode("update").foreachBatch(write)
+
+
+def run_sentence_ingest(spark: SparkSession, root: str, store: str, checkpoint: str, files_per_trigger: int | None = None) -> None:
+    """Ingest the sentence feed under ``root`` into ``store`` until the available input is used."""
+    drain(ingest_writer(spark, root, store, files_per_trigger), checkpoint)
 
 def read_messages(spark: SparkSession, store: str) -> DataFrame:
     """The ingested messages ``(msg_id, emitted_at, sentences)``, one row per msg_id."""

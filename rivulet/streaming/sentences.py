@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.clicklog import floor_time
 from rivulet.functions.text import token_count
-from rivulet.sources.tables import read_table_stream
-from rivulet.streaming.messages import store_new_messages
+from rivulet.streaming.messages import ingest_writer
 from rivulet.streaming.runner import drain, read_parquet_or_empty
 
 WINDOW_SCHEMA = "window_start TIMESTAMP, messages BIGINT, tokens BIGINT, batch BIGINT"
@@ -36,12 +35,10 @@ def run_tokens_per_minute(spark: SparkSession, root: str, out: str, checkpoint:
     store = os.path.join(out, "messages")
     windows = os.path.join(out, "windows")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = store_new_messages(batch, batch_id, store)
-        window_counts(fresh).write.mode("overwrite").parquet(os.path.join(windows, f"batch={batch_id}"))
+    def add_counts(rows: DataFrame, batch_id: int) -> None:
+        window_counts(rows).write.mode("overwrite").parquet(os.path.join(windows, f"batch={batch_id}"))
 
-    stream = read_table_stream(spark, root, "sentence_feed", files_per_trigger)
-    drain(stream.writeStream.foreachBatch(write), checkpoint)
+    drain(ingest_writer(spark, root, store, files_per_trigger, add_counts), checkpoint)
 
 
 def read_window_counts(spark: SparkSession, out: str) -> DataFrame:

@@ -90,11 +90,22 @@ def test_ingest_restart_neither_loses_nor_repeats(spark, scratch):
 
 
 def test_foreach_batch_rerun_is_idempotent(spark, scratch):
-    batch = spark.createDataFrame(feed_parts()[0], SCHEMAS["sentence_feed"])
+    now = T0 + dt.timedelta(hours=1)
+    # Made-up message states of one micro-batch: two new messages, a pure replay, a completion.
+    updated = spark.createDataFrame(
+        [
+            (1, T0, "a b", now, now, now),
+            (2, T0, None, now, None, now),
+            (3, T0, "x", T0, T0, now),
+            (4, T0, "y", T0, now, now),
+        ],
+        "msg_id bigint, emitted_at timestamp, sentences string, _first_seen timestamp, _first_text timestamp, _last_seen timestamp",
+    )
     store = os.path.join(scratch, "store")
-    messages.store_new_messages(batch, 0, store)
-    messages.store_new_messages(batch, 0, store)
-    assert messages.read_messages(spark, store).count() == 5
+    messages.store_batch(updated, 0, store)
+    messages.store_batch(updated, 0, store)
+    got = {r.msg_id: r.sentences for r in messages.read_messages(spark, store).collect()}
+    assert got == {1: "a b", 2: None, 4: "y"}
 
 
 def track_parts():
