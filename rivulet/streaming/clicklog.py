@@ -1,5 +1,5 @@
-"""Click-log lines as a stream: visits by event time with no lateness limit, and hourly hits per
-host closed by a watermark.
+"""Click-log lines as a stream: visits by event time with no lateness limit, kept as mergeable
+fragments, and hourly hits per host closed by a watermark.
 
 Redelivered copies of a line are dropped by a de-duplication on (file, line_no) kept in state.
 """
@@ -43,37 +43,29 @@ def merge_visits(current: DataFrame, fresh: DataFrame, gap_seconds: int = VISIT_
 
 
 def run_session_visits(lines: DataFrame, out: str, checkpoint: str) -> None:
-    """Keep every session's visits in ``out`` as micro-batches arrive. Each micro-batch cuts its
-    own hits into visits, merges them with the stored visits of the sessions it touched, and writes
-    a new snapshot folder ``batch=<id>``; sessions it did not touch are carried over unchanged."""
-    spark = lines.sparkSession
+    """Keep the visits of every session in ``out`` as micro-batches arrive. Each micro-batch cuts
+    its own new hits into visits and writes them as fragments to its folder ``batch=<id>``
+    (replaced on a rerun); nothing written before is read, so a micro-batch costs what its own hits
+    cost. Visits of different micro-batches that overlap or lie within the gap are joined when the
+    table is read (``read_visits``) or compacted (``compact_visits``): joining visits is
+    associative, so fragments can be merged in any grouping."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        stored = _snapshot_before(spark, out, batch_id)
-        fresh = visits(batch)
-        touched = fresh.select("session_id").distinct()
-        keep = stored.join(touched, "session_id", "left_anti")
-        redo = stored.join(touched, "session_id", "left_semi")
-        snapshot = keep.unionByName(merge_visits(redo, fresh))
-        snapshot.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
-        batch.unpersist()
+        visits(batch).write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
 
     drain(timed_hits(lines).writeStream.foreachBatch(write), checkpoint)
 
 
-def _snapshot_before(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
-    snaps = read_parquet_or_empty(spark, out, VISIT_SCHEMA).where(F.col("batch") < F.lit(batch_id))
-    last = snaps.agg(F.max("batch")).first()[0]
-    empty = "session_id STRING, visit_start TIMESTAMP, visit_end TIMESTAMP, hits BIGINT"
-    if last is None:
-        return spark.createDataFrame([], empty)
-    return snaps.where(F.col("batch") == F.lit(last)).drop("batch")
+def read_visits(spark: SparkSession, out: str) -> DataFrame:
+    """The visits ``(session_id, visit_start, visit_end, hits)`` of everything ingested so far."""
+    fragments = read_parquet_or_empty(spark, out, VISIT_SCHEMA).drop("batch")
+    empty = spark.createDataFrame([], fragments.schema)
+    return merge_visits(empty, fragments)
 
 
-def read_visits(spark: SparkSession, out: str) -> DataFrame:
-    """The latest snapshot of visits ``(session_id, visit_start, visit_end, hits)``."""
-    return _snapshot_before(spark, out, 1 << 62)
+def compact_visits(spark: SparkSession, out: str, compacted: str) -> None:
+    """Write the merged visits of all fragments under ``out`` to ``compacted``."""
+    read_visits(spark, out).write.mode("overwrite").parquet(compacted)
 
 
 def hourly_host_hits(lines: DataFrame, delay: str = "1 hour") -> DataFrame:
