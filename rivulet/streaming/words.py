@@ -52,8 +52,8 @@ def run_running_word_count(
     spark: SparkSession, root: str, out: str, checkpoint: str, files_per_trigger: int | None = None
 ) -> None:
     """Report each occurrence with its word's running count into ``out/report`` as
-    ``(msg_id, pos, word, n, line)``; per-word totals after each micro-batch are kept as state in
-    ``out/totals``. Messages are expected to arrive in msg_id order across micro-batches (any
+    ``(msg_id, pos, word, n, line)`` and its lines as text into ``out/text``; per-word totals after
+    each micro-batch are kept as state in ``out/totals``. Messages are expected to arrive in msg_id order across micro-batches (any
     order within one)."""
     report_dir = os.path.join(out, "report")
     totals_dir = os.path.join(out, "totals")
@@ -70,6 +70,10 @@ def run_running_word_count(
             "msg_id", "pos", "word", "n", F.concat(F.col("word"), F.lit(" : "), F.col("n").cast("string")).alias("line")
         )
         lines.write.mode("overwrite").parquet(os.path.join(report_dir, f"batch={batch_id}"))
+        # The same lines as plain text, one folder per micro-batch, for a console-like reader.
+        spark.read.parquet(os.path.join(report_dir, f"batch={batch_id}")).select("line").write.mode(
+            "overwrite"
+        ).text(os.path.join(out, "text", f"batch={batch_id}"))
         added = local.groupBy("word").agg(F.count(F.lit(1)).alias("_add"))
         totals = prior.join(added, "word", "full_outer").select(
             "word", (F.coalesce(F.col("n"), F.lit(0)) + F.coalesce(F.col("_add"), F.lit(0))).alias("n")

@@ -41,3 +41,11 @@ def test_rate_sentences_shape(spark):
     df = rate_sentences(spark)
     assert df.isStreaming
     assert df.columns == ["msg_id", "emitted_at", "sentences"]
+
+
+def test_kafka_options():
+    from rivulet.sinks.kafka import producer_options, source_options
+
+    assert producer_options("b1:9092,b2:9092") == {"kafka.bootstrap.servers": "b1:9092,b2:9092", "kafka.acks": "all"}
+    src = source_options("b1:9092", "mylog")
+    assert src["subscribe"] == "mylog" and src["startingOffsets"] == "earliest"
