@@ -102,16 +102,3 @@ def partition_summary(positions: DataFrame, take: int = ROWS_PER_TAKE) -> DataFr
         F.max("offset").alias("last_offset"),
     ).withColumn("batches", F.ceil(F.col("positions") / F.lit(take)).cast("bigint"))
 
-
-__all__ = [
-    "GLOBAL_COUNT",
-    "assign_batches",
-    "partial_counts",
-    "batch_totals",
-    "running_totals",
-    "global_count_row",
-    "stored_state",
-    "compact_ledger",
-    "redeliveries",
-    "partition_summary",
-]
