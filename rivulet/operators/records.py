@@ -155,9 +155,13 @@ def template_counts(lines: DataFrame) -> DataFrame:
     shapes = per_pos.groupBy(*groups).agg(
         F.concat_ws(" ", F.transform(F.array_sort(F.collect_list(F.struct("pos", "tok"))), lambda x: x["tok"])).alias("_shape")
     )
+    shapes = shapes.select(*[F.col(g).alias(f"_s_{g}") for g in groups], "_shape")
     counts = masked.groupBy(*groups).agg(F.count(F.lit(1)).alias("lines"), F.min("line").alias("example"))
     prefix = F.concat_ws(" ", F.col("level"), F.concat(F.lit("["), F.col("component"), F.lit("]")))
-    return counts.join(shapes, groups, "left").select(
+    # Unparsed lines have a null level and component; they still form groups.
+    same_group = [counts[g].eqNullSafe(shapes[f"_s_{g}"]) for g in groups]
+    joined = counts.join(shapes, same_group[0] & same_group[1] & same_group[2], "left")
+    return joined.select(
         F.when(F.col("component").isNotNull(), F.concat_ws(" ", prefix, F.col("_shape")))
         .otherwise(F.col("_shape"))
         .alias("template"),
