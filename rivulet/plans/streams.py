@@ -54,6 +54,14 @@ def word_count_console_job(spark: SparkSession, root: str) -> DataFrame:
     return words.read_report(spark, out)
 
 
+def stream_running_word_count(spark: SparkSession, root: str) -> DataFrame:
+    """Every occurrence with its running count, with one count per word in the state store:
+    (msg_id, pos, word, n, line)."""
+    out, ck = _dirs(spark, "stream_running_word_count")
+    words.run_running_word_count_with_state(spark, root, out, ck)
+    return words.read_occurrences(spark, out)
+
+
 def log_filter_job(spark: SparkSession, root: str) -> DataFrame:
     """WARN records of mylog copied to the alert topic folder: (topic, key, value)."""
     out, ck = _dirs(spark, "log_filter_job")

@@ -101,3 +101,51 @@ def read_report(spark: SparkSession, out: str) -> DataFrame:
 def write_report_text(spark: SparkSession, out: str, path: str) -> None:
     """The report as plain text lines '<word> : <count>', for a console-like sink."""
     read_report(spark, out).select("line").write.mode("overwrite").text(path)
+
+
+OCCURRENCE_SCHEMA = "msg_id BIGINT, pos INT, word STRING, n BIGINT, line STRING"
+
+
+def _number_occurrences(key, batches, state):
+    """Per word and micro-batch: number its occurrences in (msg_id, pos) order, continuing from
+    the count kept in state, and keep the new count."""
+    import pandas as pd
+
+    word = key[0]
+    seen = state.get[0] if state.exists else 0
+    frame = pd.concat(list(batches), ignore_index=True).sort_values(["msg_id", "pos"], kind="stable")
+    n = seen + pd.RangeIndex(1, len(frame) + 1).to_numpy(dtype="int64")
+    state.update((int(seen + len(frame)),))
+    yield pd.DataFrame(
+        {
+            "msg_id": frame["msg_id"].to_numpy(),
+            "pos": frame["pos"].to_numpy(),
+            "word": word,
+            "n": n,
+            "line": [f"{word} : {k}" for k in n],
+        }
+    )
+
+
+def running_counts_with_state(messages: DataFrame) -> DataFrame:
+    """Each occurrence with its word's running count, kept as one long per word in the state
+    store: a micro-batch costs what its own words cost, whatever the vocabulary. Python runs once
+    per word and micro-batch over Arrow batches."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    return split_words(messages).groupBy("word").applyInPandasWithState(
+        _number_occurrences, OCCURRENCE_SCHEMA, "n BIGINT", "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def run_running_word_count_with_state(
+    spark: SparkSession, root: str, out: str, checkpoint: str, files_per_trigger: int | None = None
+) -> None:
+    """Write every occurrence with its running count to the parquet folder ``out``."""
+    counts = running_counts_with_state(_distinct_messages(spark, root, files_per_trigger))
+    drain(counts.writeStream.format("parquet").outputMode("append"), checkpoint, path=out)
+
+
+def read_occurrences(spark: SparkSession, out: str) -> DataFrame:
+    """The occurrences written by ``run_running_word_count_with_state``."""
+    return read_parquet_or_empty(spark, out, OCCURRENCE_SCHEMA)

@@ -75,6 +75,16 @@ def test_running_counts_over_micro_batches(spark, scratch):
     assert "a : 4" in lines and "a : 5" not in lines and " : 1" in lines
 
 
+def test_running_counts_in_state_over_micro_batches(spark, scratch):
+    stage(spark, scratch, "sentence_feed", feed_parts())
+    out, ck = os.path.join(scratch, "rs"), os.path.join(scratch, "rs_ck")
+    words.run_running_word_count_with_state(spark, scratch, out, ck, files_per_trigger=1)
+    got = rows_of_spark(words.read_occurrences(spark, out).select("msg_id", "pos", "word", "n"))
+    assert_same_rows(got, rows_of_spark(batch_sentences.running_word_count(spark, scratch)), "state counts")
+    words.run_running_word_count_with_state(spark, scratch, out, ck, files_per_trigger=1)
+    assert words.read_occurrences(spark, out).count() == len(got)
+
+
 def test_ingest_restart_neither_loses_nor_repeats(spark, scratch):
     parts = feed_parts()
     stage(spark, scratch, "sentence_feed", parts[:1])
