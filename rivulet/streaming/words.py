@@ -104,38 +104,40 @@ def write_report_text(spark: SparkSession, out: str, path: str) -> None:
 
 
 OCCURRENCE_SCHEMA = "msg_id BIGINT, pos INT, word STRING, n BIGINT, line STRING"
-
-
-def _number_occurrences(key, batches, state):
-    """Per word and micro-batch: number its occurrences in (msg_id, pos) order, continuing from
-    the count kept in state, and keep the new count."""
-    import pandas as pd
-
-    word = key[0]
-    seen = state.get[0] if state.exists else 0
-    frame = pd.concat(list(batches), ignore_index=True).sort_values(["msg_id", "pos"], kind="stable")
-    n = seen + pd.RangeIndex(1, len(frame) + 1).to_numpy(dtype="int64")
-    state.update((int(seen + len(frame)),))
-    yield pd.DataFrame(
-        {
-            "msg_id": frame["msg_id"].to_numpy(),
-            "pos": frame["pos"].to_numpy(),
-            "word": word,
-            "n": n,
-            "line": [f"{word} : {k}" for k in n],
-        }
-    )
+_NUMBERED_SCHEMA = "msg_id BIGINT, pos INT, word STRING, n BIGINT"
 
 
 def running_counts_with_state(messages: DataFrame) -> DataFrame:
     """Each occurrence with its word's running count, kept as one long per word in the state
     store: a micro-batch costs what its own words cost, whatever the vocabulary. Python runs once
-    per word and micro-batch over Arrow batches."""
+    per word and micro-batch over Arrow batches; the report line is built in the JVM after it."""
     from pyspark.sql.streaming.state import GroupStateTimeout
 
-    return split_words(messages).groupBy("word").applyInPandasWithState(
-        _number_occurrences, OCCURRENCE_SCHEMA, "n BIGINT", "append", GroupStateTimeout.NoTimeout
+    # Defined here so it is shipped to the Python workers by value, without importing this
+    # package there.
+    def number_occurrences(key, batches, state):
+        import numpy as np
+        import pandas as pd
+
+        frames = list(batches)
+        frame = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        frame = frame.sort_values(["msg_id", "pos"], kind="stable")
+        seen = state.get[0] if state.exists else 0
+        k = len(frame)
+        state.update((int(seen + k),))
+        yield pd.DataFrame(
+            {
+                "msg_id": frame["msg_id"].to_numpy(),
+                "pos": frame["pos"].to_numpy(),
+                "word": key[0],
+                "n": np.arange(seen + 1, seen + k + 1, dtype="int64"),
+            }
+        )
+
+    numbered = split_words(messages).groupBy("word").applyInPandasWithState(
+        number_occurrences, _NUMBERED_SCHEMA, "n BIGINT", "append", GroupStateTimeout.NoTimeout
     )
+    return numbered.withColumn("line", F.concat(F.col("word"), F.lit(" : "), F.col("n").cast("string")))
 
 
 def run_running_word_count_with_state(
