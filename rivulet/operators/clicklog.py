@@ -94,10 +94,9 @@ def quarantine(lines: DataFrame) -> DataFrame:
 
 def file_line_counts(track_lines: DataFrame) -> DataFrame:
     """Per file over the raw table: rows, distinct lines, copies, null lines, hit lines and the
-    largest line number. Copies are identical, so per-line values are taken once per line."""
-    per_line = track_lines.groupBy("file", "line_no").agg(
-        F.count(F.lit(1)).alias("_rows"), F.any_value("log").alias("log")
-    )
+    largest line number. Copies are identical rows, so grouping by the whole row counts each
+    line's copies with a hash aggregate."""
+    per_line = track_lines.groupBy("file", "line_no", "log").agg(F.count(F.lit(1)).alias("_rows"))
     return per_line.groupBy("file").agg(
         F.sum("_rows").alias("rows"),
         F.count(F.lit(1)).alias("lines"),
