@@ -109,3 +109,7 @@ KAFKA_KEY_COUNTS_SQL = _SQL_RECORDS + "SELECT topic, key, count(*) AS records FR
 def log_template_mining(spark: SparkSession, root: str) -> DataFrame:
     """mylog lines grouped into message templates (variable parts masked), with line counts."""
     return records.template_counts(_topic_lines(spark, root))
+
+KAFKA_DECODE_ERRORS_SQL = _SQL_RECORDS + """
+SELECT topic, partition, "offset", value FROM recs
+WHERE value IS NOT NULL AND try(decode(value)) IS NULL"""
