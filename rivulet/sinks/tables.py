@@ -27,7 +27,7 @@ def append_new(rows: DataFrame, path: str, keys: list[str]) -> None:
     spark = rows.sparkSession
     existing = _read_or_none(spark, path, rows.schema)
     fresh = rows if existing is None else rows.join(existing.select(*keys), keys, "left_anti")
-    fresh.write.mode("overwrite").parquet(os.path.join(path, f"load={uuid.uuid4().hex}"))
+    fresh.write.parquet(os.path.join(path, f"load={uuid.uuid4().hex}"))
 
 
 def read_table_folder(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -38,12 +38,12 @@ def read_table_folder(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def split_write(rows: DataFrame, bad: Column, good_path: str, quarantine_path: str, reason: Column | None = None) -> None:
     """Write rows where ``bad`` is false to ``good_path`` and the others, with an optional
-    ``reason`` column, to ``quarantine_path``."""
-    rows.where(~bad).write.mode("overwrite").parquet(good_path)
+    ``reason`` column, to ``quarantine_path``; both must not exist yet."""
+    rows.where(~bad).write.parquet(good_path)
     q = rows.where(bad)
     if reason is not None:
         q = q.withColumn("reason", reason)
-    q.write.mode("overwrite").parquet(quarantine_path)
+    q.write.parquet(quarantine_path)
 
 
 def write_version(rows: DataFrame, root: str) -> int:
@@ -52,7 +52,7 @@ def write_version(rows: DataFrame, root: str) -> int:
     the previous version until the job commits (see ``read_current``)."""
     current = _current_version(rows.sparkSession, root, rows.schema)
     k = (current or 0) + 1
-    rows.write.mode("overwrite").parquet(os.path.join(root, f"version={k}"))
+    rows.write.parquet(os.path.join(root, f"version={k}"))
     return k
 
 

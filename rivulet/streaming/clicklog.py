@@ -65,7 +65,7 @@ def read_visits(spark: SparkSession, out: str) -> DataFrame:
 
 def compact_visits(spark: SparkSession, out: str, compacted: str) -> None:
     """Write the merged visits of all fragments under ``out`` to ``compacted``."""
-    read_visits(spark, out).write.mode("overwrite").parquet(compacted)
+    read_visits(spark, out).write.parquet(compacted)
 
 
 def hourly_host_hits(lines: DataFrame, delay: str = "1 hour") -> DataFrame:

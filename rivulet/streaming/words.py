@@ -100,7 +100,7 @@ def read_report(spark: SparkSession, out: str) -> DataFrame:
 
 def write_report_text(spark: SparkSession, out: str, path: str) -> None:
     """The report as plain text lines '<word> : <count>', for a console-like sink."""
-    read_report(spark, out).select("line").write.mode("overwrite").text(path)
+    read_report(spark, out).select("line").write.text(path)
 
 
 OCCURRENCE_SCHEMA = "msg_id BIGINT, pos INT, word STRING, n BIGINT, line STRING"
