@@ -22,7 +22,10 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _hits(spark: SparkSession, root: str) -> DataFrame:
-    return clicklog.hits(_lines(spark, root))
+    # Copies of a line are identical, so their parsed fields are too: parse before collapsing
+    # copies and shuffle only the parsed fields, not whole lines.
+    parsed = clicklog.hits(read_table(spark, root, "track_lines"))
+    return parsed.select("file", "line_no", "host", "session_id", "time_text", "time").distinct()
 
 
 def run_track_line_ingest(lines: DataFrame, table: str) -> None:
