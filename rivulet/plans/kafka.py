@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions.clicklog import hour_of
 from rivulet.operators import batches, records
 from rivulet.sources.tables import distinct_records, read_table
 
@@ -14,8 +15,11 @@ ALERT_TOPIC = "mylog_ERROR"
 NEEDLE = "WARN"
 
 
-def _records(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_records(read_table(spark, root, "kafka_records"))
+def _records(spark: SparkSession, root: str, *cols: str) -> DataFrame:
+    """Distinct records with only ``cols`` beside their identity. Copies are identical, so
+    selecting first keeps unneeded payloads out of the de-duplication shuffle."""
+    keep = ["topic", "partition", "offset", *cols]
+    return distinct_records(read_table(spark, root, "kafka_records").select(*keep))
 
 
 def _topic_lines(spark: SparkSession, root: str, topic: str = SOURCE_TOPIC) -> DataFrame:
@@ -40,14 +44,32 @@ def alert_messages(spark: SparkSession, root: str) -> DataFrame:
     return records.to_topic(kept, ALERT_TOPIC, value="line")
 
 
+def _topic_raw(spark: SparkSession, root: str, topic: str = SOURCE_TOPIC) -> DataFrame:
+    raw = read_table(spark, root, "kafka_records").where(F.col("topic") == F.lit(topic))
+    return records.decode_lines(raw)
+
+
 def kafka_level_counts(spark: SparkSession, root: str) -> DataFrame:
-    """mylog records per level as written."""
-    return records.level_counts(_topic_lines(spark, root))
+    """mylog records per level as written. The level is parsed before copies are collapsed, so
+    only (partition, offset, level) is shuffled."""
+    levels = records.with_level(_topic_raw(spark, root)).select("partition", "offset", "level").distinct()
+    return levels.groupBy("level").agg(F.count(F.lit(1)).alias("records"))
 
 
 def component_warn_hours(spark: SparkSession, root: str) -> DataFrame:
-    """mylog records and WARN records per component and hour of record time."""
-    return records.component_warn_hours(_topic_lines(spark, root), NEEDLE)
+    """mylog records and WARN records per component and hour of record time. Component, hour and
+    the WARN test are computed before copies are collapsed, so whole lines are not shuffled."""
+    parsed = records.with_component(_topic_raw(spark, root)).where(F.col("component").isNotNull())
+    slim = parsed.select(
+        "partition",
+        "offset",
+        "component",
+        hour_of("timestamp").alias("hour"),
+        F.col("line").contains(F.lit(NEEDLE)).alias("_warn"),
+    ).distinct()
+    return slim.groupBy("component", "hour").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if("_warn").alias("warn_records")
+    )
 
 
 def duplicate_records(spark: SparkSession, root: str) -> DataFrame:
@@ -57,7 +79,7 @@ def duplicate_records(spark: SparkSession, root: str) -> DataFrame:
 
 def late_records(spark: SparkSession, root: str) -> DataFrame:
     """Records timestamped earlier than a lower offset of their partition."""
-    return records.late_records(_records(spark, root))
+    return records.late_records(_records(spark, root, "timestamp"))
 
 
 def kafka_partition_offsets(spark: SparkSession, root: str) -> DataFrame:
@@ -67,12 +89,14 @@ def kafka_partition_offsets(spark: SparkSession, root: str) -> DataFrame:
 
 def kafka_key_counts(spark: SparkSession, root: str) -> DataFrame:
     """Records per topic and key bytes."""
-    return records.key_counts(_records(spark, root))
+    return records.key_counts(_records(spark, root, "key"))
 
 
 def kafka_decode_errors(spark: SparkSession, root: str) -> DataFrame:
-    """Records whose value is not valid UTF-8, as their original bytes."""
-    return records.decode_errors(_records(spark, root))
+    """Records whose value is not valid UTF-8, as their original bytes. The test runs before
+    copies are collapsed, so only the invalid records are shuffled."""
+    bad = records.decode_errors(read_table(spark, root, "kafka_records"))
+    return distinct_records(bad)
 
 
 # ---- the same results stated in SQL (DuckDB, tables as views named after them) -----------------
