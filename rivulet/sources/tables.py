@@ -138,6 +138,20 @@ def messages(sentence_feed: DataFrame) -> DataFrame:
     )
 
 
+def message_lengths(sentence_feed: DataFrame) -> DataFrame:
+    """One ``(msg_id, emitted_at, tokens, text_lost)`` row per msg_id: earliest emission, token
+    count and whether every delivery's text is null. Tokens are counted before replays are
+    collapsed, so only four small columns are shuffled, through a hash aggregate; a delivery with
+    text counts over one whose text was lost, as in ``messages``."""
+    from rivulet.functions.text import token_count
+
+    return sentence_feed.groupBy("msg_id").agg(
+        F.min("emitted_at").alias("emitted_at"),
+        F.max(token_count("sentences")).alias("tokens"),
+        F.min(F.col("sentences").isNull().cast("int")).cast("boolean").alias("text_lost"),
+    )
+
+
 def message_texts(sentence_feed: DataFrame) -> DataFrame:
     """One (msg_id, sentences) row per msg_id, when the emission time is not needed."""
     return messages(sentence_feed).select("msg_id", "sentences")
