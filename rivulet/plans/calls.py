@@ -30,7 +30,7 @@ def request_intake(spark: SparkSession, root: str) -> DataFrame:
 
 def add_int_args(spark: SparkSession, root: str) -> DataFrame:
     """Every call (any function) answered with the 32-bit sum of its first two arguments."""
-    return ops.add_int_args(_calls(spark, root, None)).select("request_id", "result", "status")
+    return ops.answers_per_request(read_table(spark, root, "requests"))
 
 
 def request_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +58,8 @@ def request_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def request_status_summary(spark: SparkSession, root: str) -> DataFrame:
     """Answered and bad calls to the function."""
-    return ops.status_summary(ops.add_int_args(_calls(spark, root)))
+    mine = ops.select_function(read_table(spark, root, "requests"), FUNCTION)
+    return ops.status_summary(ops.answers_per_request(mine))
 
 
 def calls_per_function(spark: SparkSession, root: str) -> DataFrame:
