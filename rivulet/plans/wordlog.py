@@ -159,13 +159,26 @@ def commit_new_batches(spark: SparkSession, totals: DataFrame, stored: DataFrame
 
 def run_transactional_count(spark: SparkSession, word_log: DataFrame, ledger_dir: str) -> DataFrame:
     """Cut the log into batches, count each batch on five workers and sum, and commit the running
-    total per batch into ``ledger_dir``, resuming after the ledger's last commit. Returns every
-    committed entry ``(txid, n, total)``; a rerun on the same ledger returns the same rows."""
+    total per batch into ``ledger_dir``, resuming after the ledger's last commit. The one
+    GLOBAL-COUNT row (total and last txid) is then rewritten as the next version of
+    ``<ledger_dir>_global``. Returns every committed entry ``(txid, n, total)``; a rerun on the
+    same ledger returns the same rows."""
     totals = batches.batch_totals(batches.partial_counts(batches.assign_batches(distinct_positions(word_log))))
     commit_new_batches(spark, totals, ledger.as_stored_totals(ledger.read_entries(spark, ledger_dir)), ledger_dir)
+    tables.write_version(current_global_count(spark, ledger_dir), ledger_dir + "_global")
     return _entries(spark, ledger_dir)
 
 
+GLOBAL_ROW = T.StructType(
+    [T.StructField("name", T.StringType()), T.StructField("total", T.LongType()), T.StructField("txid", T.LongType())]
+)
+
+
+def read_global_row(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """The GLOBAL-COUNT row kept beside a ledger by ``run_transactional_count``."""
+    return tables.read_current(spark, ledger_dir + "_global", GLOBAL_ROW)
+
+
 def run_global_count_resume(spark: SparkSession, word_log: DataFrame, stored: DataFrame, ledger_dir: str) -> DataFrame:
     """Restart the count from a stored ledger: read its last GLOBAL-COUNT commit first, then commit
     only the later batches into ``ledger_dir``. Returns the newly committed ``(txid, n, total)``."""

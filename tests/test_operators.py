@@ -156,3 +156,13 @@ def test_append_new_loads_each_key_once(spark, scratch):
     tables.append_new(rows, path, ["file", "line_no"])
     tables.append_new(rows.union(spark.createDataFrame([("g", 1, "b")], rows.schema)), path, ["file", "line_no"])
     assert tables.read_table_folder(spark, path, rows.schema).count() == 3
+
+
+def test_transactional_count_keeps_the_global_row(spark, scratch):
+    from rivulet.plans.wordlog import read_global_row, run_transactional_count
+
+    path = scratch + "/ledger"
+    for _ in range(2):
+        entries = run_transactional_count(spark, _word_log(spark), path)
+    assert sorted((r.txid, r.n, r.total) for r in entries.collect()) == [(1, 9, 9), (2, 7, 16), (3, 3, 19)]
+    assert [tuple(r) for r in read_global_row(spark, path).collect()] == [("GLOBAL-COUNT", 19, 3)]
