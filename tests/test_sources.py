@@ -37,10 +37,19 @@ def test_missing_path_fails_at_once(spark, scratch):
         read_text_lines(spark, os.path.join(scratch, "nope.log"))
 
 
-def test_rate_sentences_shape(spark):
-    df = rate_sentences(spark)
-    assert df.isStreaming
-    assert df.columns == ["msg_id", "emitted_at", "sentences"]
+def test_rate_sentences_count_words(spark, scratch):
+    from rivulet.operators.words import split_words
+
+    df = rate_sentences(spark, per_batch=4)
+    assert df.isStreaming and df.columns == ["msg_id", "emitted_at", "sentences"]
+    q = (
+        split_words(df).groupBy("word").count().writeStream.outputMode("complete").format("memory")
+        .queryName("rate_words").option("checkpointLocation", os.path.join(scratch, "ck"))
+        .trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    got = {r.word: r["count"] for r in spark.sql("SELECT * FROM rate_words").collect()}
+    assert got == {"i": 4, "love": 4, "xxxx": 4}
 
 
 def test_kafka_options():
