@@ -63,3 +63,14 @@ def test_no_python_on_the_data_path(spark, root, job):
     plan = _plan(job(spark, root))
     for marker in ("EvalPython", "PythonUDF", "InPandas", "PythonMapInArrow"):
         assert marker not in plan
+
+
+def _exchanged_columns(plan: str) -> list[str]:
+    """The column lists of every hash exchange in a plan's text form."""
+    return [line.split("hashpartitioning(")[1].split(")")[0] for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+
+
+def test_copies_collapse_without_shipping_payloads(spark, root, static_plans):
+    for job in (clicklog.session_hits, clicklog.host_traffic, kafka.kafka_level_counts, kafka.late_records, sentences.sentence_length_histogram):
+        for cols in _exchanged_columns(_plan(job(spark, root))):
+            assert "log#" not in cols and "value#" not in cols and "sentences#" not in cols, (job.__name__, cols)
