@@ -48,10 +48,11 @@ def word_count_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def word_count_console_job(spark: SparkSession, root: str) -> DataFrame:
-    """Every occurrence with its running count and report line: (msg_id, pos, word, n, line)."""
+    """Every occurrence with its running count and report line, one count per word kept in the
+    state store: (msg_id, pos, word, n, line)."""
     out, ck = _dirs(spark, "word_count_console_job")
-    words.run_running_word_count(spark, root, out, ck)
-    return words.read_report(spark, out)
+    words.run_running_word_count_with_state(spark, root, out, ck)
+    return words.read_occurrences(spark, out)
 
 
 def stream_running_word_count(spark: SparkSession, root: str) -> DataFrame:

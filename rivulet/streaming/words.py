@@ -143,11 +143,23 @@ def running_counts_with_state(messages: DataFrame) -> DataFrame:
 def run_running_word_count_with_state(
     spark: SparkSession, root: str, out: str, checkpoint: str, files_per_trigger: int | None = None
 ) -> None:
-    """Write every occurrence with its running count to the parquet folder ``out``."""
+    """Write every occurrence with its running count to ``out/report`` (parquet) and its report
+    lines to ``out/text``, one folder per micro-batch, replaced if the micro-batch runs again.
+    The per-word counts live in the state store, so a stop and restart neither repeats nor skips
+    an occurrence."""
     counts = running_counts_with_state(_distinct_messages(spark, root, files_per_trigger))
-    drain(counts.writeStream.format("parquet").outputMode("append"), checkpoint, path=out)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        report = os.path.join(out, "report", f"batch={batch_id}")
+        batch.write.mode("overwrite").parquet(report)
+        spark.read.parquet(report).select("line").write.mode("overwrite").text(
+            os.path.join(out, "text", f"batch={batch_id}")
+        )
+
+    drain(counts.writeStream.outputMode("append").foreachBatch(write), checkpoint)
 
 
 def read_occurrences(spark: SparkSession, out: str) -> DataFrame:
     """The occurrences written by ``run_running_word_count_with_state``."""
-    return read_parquet_or_empty(spark, out, OCCURRENCE_SCHEMA)
+    rows = read_parquet_or_empty(spark, os.path.join(out, "report"), OCCURRENCE_SCHEMA + ", batch BIGINT")
+    return rows.select("msg_id", "pos", "word", "n", "line")
