@@ -58,3 +58,13 @@ def test_kafka_options():
     assert producer_options("b1:9092,b2:9092") == {"kafka.bootstrap.servers": "b1:9092,b2:9092", "kafka.acks": "all"}
     src = source_options("b1:9092", "mylog")
     assert src["subscribe"] == "mylog" and src["startingOffsets"] == "earliest"
+
+
+def test_command_line_runs_a_job(spark, scratch):
+    from rivulet.__main__ import jobs, main
+
+    assert "word_count" in jobs() and "session_visits" in jobs()
+    out = os.path.join(scratch, "wc")
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    assert main(["word_count", root, out]) == 0
+    assert spark.read.parquet(out).columns == ["word", "n"]
