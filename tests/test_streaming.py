@@ -8,6 +8,7 @@ import time
 from pyspark.sql import functions as F
 
 from rivulet.operators.clicklog import hits, visits
+from rivulet.plans import calls as batch_calls
 from rivulet.plans import clicklog as batch_clicklog
 from rivulet.plans import sentences as batch_sentences
 from rivulet.plans import streams
@@ -210,3 +211,22 @@ def test_alert_delivery_rerun_is_idempotent(spark, scratch):
     records.deliver_alerts(batch, 3, out)
     records.deliver_alerts(batch, 3, out)
     assert records.read_delivered(spark, out).count() == 2
+
+
+def test_streams_equal_batch_on_odd_rows(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert_same_rows(
+        rows_of_spark(streams.word_count_job(spark, root)),
+        rows_of_spark(batch_sentences.word_count(spark, root)),
+        "word totals",
+    )
+    assert_same_rows(
+        rows_of_spark(streams.word_count_console_job(spark, root).select("msg_id", "pos", "word", "n")),
+        rows_of_spark(batch_sentences.running_word_count(spark, root)),
+        "running counts",
+    )
+    assert_same_rows(
+        rows_of_spark(streams.request_reply_job(spark, root)),
+        rows_of_spark(batch_calls.request_responses(spark, root)),
+        "responses",
+    )
