@@ -121,9 +121,10 @@ def running_counts_with_state(messages: DataFrame) -> DataFrame:
 
         frames = list(batches)
         frame = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        frame = frame.sort_values(["msg_id", "pos"], kind="stable")
-        seen = state.get[0] if state.exists else 0
         k = len(frame)
+        if k > 1:
+            frame = frame.sort_values(["msg_id", "pos"], kind="stable")
+        seen = state.get[0] if state.exists else 0
         state.update((int(seen + k),))
         yield pd.DataFrame(
             {
