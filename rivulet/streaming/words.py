@@ -2,7 +2,9 @@
 
 ``run_word_count`` keeps one count per word in the checkpointed state store (no expiry) and writes
 the words whose count changed in each micro-batch; the table's current totals are the latest row
-per word. ``run_running_word_count`` reports every occurrence with its word's count so far.
+per word. ``run_running_word_count_with_state`` reports every occurrence with its word's count so
+far, keeping one count per word in the state store; ``run_running_word_count`` does the same in
+the JVM only, keeping the per-word totals as a table it rewrites each micro-batch.
 
 Each msg_id counts once: a streaming de-duplication on msg_id keeps every id seen in state.
 Deliveries whose text is null add no word, so they are dropped before it; a replay that carries
@@ -53,8 +55,8 @@ def run_running_word_count(
 ) -> None:
     """Report each occurrence with its word's running count into ``out/report`` as
     ``(msg_id, pos, word, n, line)`` and its lines as text into ``out/text``; per-word totals after
-    each micro-batch are kept as state in ``out/totals``. Messages are expected to arrive in msg_id order across micro-batches (any
-    order within one)."""
+    each micro-batch are kept as state in ``out/totals``. Messages are expected to arrive in msg_id
+    order across micro-batches (any order within one)."""
     report_dir = os.path.join(out, "report")
     totals_dir = os.path.join(out, "totals")
 
