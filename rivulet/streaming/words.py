@@ -17,8 +17,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rivulet.operators.words import running_word_count, split_words
+from rivulet.sinks import tables
 from rivulet.sources.tables import read_table_stream
 from rivulet.streaming.runner import drain, read_parquet_or_empty
 
@@ -44,10 +46,45 @@ def run_word_count(spark: SparkSession, root: str, out: str, checkpoint: str, fi
     drain(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
 
+COMPACTED_SCHEMA = T.StructType(
+    [
+        T.StructField("word", T.StringType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("covered", T.LongType()),
+    ]
+)
+
+
 def read_word_totals(spark: SparkSession, out: str) -> DataFrame:
-    """Current ``(word, n)``: the latest written total of each word."""
+    """Current ``(word, n)``: the latest total of each word, from the last compacted snapshot
+    (``compact_word_totals``) and the micro-batch folders written after it; earlier folders are
+    pruned by their batch number and not read."""
+    snapshot = tables.read_current(spark, out + "_compacted", COMPACTED_SCHEMA)
+    covered = snapshot.agg(F.max("covered")).first()[0]
     updates = read_parquet_or_empty(spark, out, UPDATES_SCHEMA)
-    return updates.groupBy("word").agg(F.max_by("n", "batch").alias("n"))
+    if covered is not None:
+        updates = updates.where(F.col("batch") > F.lit(covered))
+    rows = snapshot.select("word", "n", F.col("covered").alias("batch")).unionByName(updates)
+    return rows.groupBy("word").agg(F.max_by("n", "batch").alias("n"))
+
+
+def compact_word_totals(spark: SparkSession, out: str) -> None:
+    """Write the current totals as the next snapshot version beside ``out``, noting the last
+    micro-batch it covers, so later reads skip the folders it replaces. Safe while the stream
+    runs: a micro-batch written after the snapshot is read on top of it. Nothing is deleted."""
+    snapshot = tables.read_current(spark, out + "_compacted", COMPACTED_SCHEMA)
+    previous = snapshot.agg(F.max("covered")).first()[0]
+    updates = read_parquet_or_empty(spark, out, UPDATES_SCHEMA)
+    if previous is not None:
+        updates = updates.where(F.col("batch") > F.lit(previous))
+    covered = updates.agg(F.max("batch")).first()[0]
+    if covered is None:
+        return
+    rows = snapshot.select("word", "n", F.col("covered").alias("batch")).unionByName(
+        updates.where(F.col("batch") <= F.lit(covered))
+    )
+    current = rows.groupBy("word").agg(F.max_by("n", "batch").alias("n"))
+    tables.write_version(current.withColumn("covered", F.lit(covered).cast("bigint")), out + "_compacted")
 
 
 def run_running_word_count(

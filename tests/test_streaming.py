@@ -230,3 +230,24 @@ def test_streams_equal_batch_on_odd_rows(spark):
         rows_of_spark(batch_calls.request_responses(spark, root)),
         "responses",
     )
+
+
+def test_word_totals_compaction_keeps_the_totals(spark, scratch):
+    parts = feed_parts()
+    stage(spark, scratch, "sentence_feed", parts[:2])
+    out, ck = os.path.join(scratch, "wc"), os.path.join(scratch, "wc_ck")
+    words.run_word_count(spark, scratch, out, ck, files_per_trigger=1)
+    words.compact_word_totals(spark, out)
+    stage(spark, scratch, "sentence_feed", parts[2:], start=2)
+    words.run_word_count(spark, scratch, out, ck, files_per_trigger=1)
+    assert_same_rows(
+        rows_of_spark(words.read_word_totals(spark, out)),
+        rows_of_spark(batch_sentences.word_count(spark, scratch)),
+        "totals after compaction",
+    )
+    words.compact_word_totals(spark, out)
+    assert_same_rows(
+        rows_of_spark(words.read_word_totals(spark, out)),
+        rows_of_spark(batch_sentences.word_count(spark, scratch)),
+        "totals after a second compaction",
+    )
