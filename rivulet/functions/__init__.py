@@ -5,6 +5,7 @@ from rivulet.functions.text import tokens, token_count
 from rivulet.functions.clicklog import (
     log_fields,
     field_count,
+    has_session,
     host_of,
     session_id_of,
     time_text_of,
@@ -19,6 +20,7 @@ __all__ = [
     "token_count",
     "log_fields",
     "field_count",
+    "has_session",
     "host_of",
     "session_id_of",
     "time_text_of",
