@@ -251,3 +251,12 @@ def test_word_totals_compaction_keeps_the_totals(spark, scratch):
         rows_of_spark(batch_sentences.word_count(spark, scratch)),
         "totals after a second compaction",
     )
+
+
+def test_visit_fragments_compact_to_the_same_visits(spark, scratch):
+    stage(spark, scratch, "track_lines", track_parts())
+    out, ck = os.path.join(scratch, "v"), os.path.join(scratch, "v_ck")
+    clicklog.run_session_visits(read_table_stream(spark, scratch, "track_lines", files_per_trigger=1), out, ck)
+    compacted = os.path.join(scratch, "visits")
+    clicklog.compact_visits(spark, out, compacted)
+    assert_same_rows(rows_of_spark(spark.read.parquet(compacted)), rows_of_spark(clicklog.read_visits(spark, out)), "compacted")
