@@ -13,14 +13,14 @@ import argparse
 import inspect
 import sys
 
-from rivulet.plans import calls, clicklog, kafka, sentences, streams, wordlog
+from rivulet.plans import calls, clicklog, kafka, sentences, site, streams, wordlog
 from rivulet.session import build_session
 
 
 def jobs() -> dict[str, object]:
     """Every ``f(spark, root)`` job of the plans modules, by name."""
     found = {}
-    for module in (sentences, clicklog, kafka, wordlog, calls, streams):
+    for module in (sentences, clicklog, kafka, wordlog, calls, site, streams):
         for name, f in inspect.getmembers(module, inspect.isfunction):
             if f.__module__ == module.__name__ and not name.startswith("_"):
                 params = list(inspect.signature(f).parameters)

@@ -7,7 +7,7 @@ as an exact 'YYYY-MM-DD HH:MM:SS' calendar time in UTC.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.clicklog import (
@@ -172,14 +172,19 @@ def _cut(df: DataFrame, keys: list[str], gap: int, start: str, end: str, weight:
     return out.select(*grouping, "_start", "_end", "_hits")
 
 
+def _gap_sums(gap: Column) -> list[Column]:
+    """Number, sum and sum of squares of the gaps that are not null."""
+    return [F.count(gap).alias("_k"), F.sum(gap).cast("double").alias("_s"), F.sum(gap * gap).cast("double").alias("_s2")]
+
+
 def crawler_scores(h: DataFrame, bucket_seconds: int = VISIT_BUCKET_SECONDS) -> DataFrame:
     """Per session, features that separate automated crawlers from people, and a score in [0, 1].
 
     Features: hits; active hours between first and last valid time; hits per active hour; the
     coefficient of variation of gaps between consecutive hits (crawlers request at steady
     intervals); distinct hosts; share of hits without a valid time. Gaps are taken within
-    (session, ten-minute) buckets so a hot session is sorted by many tasks; the few gaps across bucket
-    edges are left out.
+    (session, ten-minute) buckets so a hot session is sorted by many tasks, and then between the last
+    hit of a bucket and the first of the session's next one.
 
     The score weighs four parts, each in [0, 1]: volume (0.35; a thousand hits or more scores 1,
     on a log scale), sustained rate (0.25; five hits an active hour or more scores 1), persistence
@@ -187,16 +192,15 @@ def crawler_scores(h: DataFrame, bucket_seconds: int = VISIT_BUCKET_SECONDS) ->
     in proportion to the number of gaps up to twenty)."""
     timed = h.where(F.col("time").isNotNull()).select("session_id", F.unix_seconds("time").alias("t"))
     w = Window.partitionBy("session_id", "_b").orderBy("t")
-    gaps = (
-        timed.withColumn("_b", F.floor(F.col("t") / F.lit(bucket_seconds)))
-        .withColumn("gap", F.col("t") - F.lag("t").over(w))
-        .where(F.col("gap").isNotNull())
-        .groupBy("session_id")
-        .agg(
-            F.count(F.lit(1)).alias("_k"),
-            F.sum("gap").cast("double").alias("_s"),
-            F.sum(F.col("gap") * F.col("gap")).cast("double").alias("_s2"),
-        )
+    inside = timed.withColumn("_b", F.floor(F.col("t") / F.lit(bucket_seconds))).withColumn("gap", F.col("t") - F.lag("t").over(w))
+    per_bucket = inside.groupBy("session_id", "_b").agg(
+        F.min("t").alias("_first"), F.max("t").alias("_last"), *_gap_sums(F.col("gap"))
+    )
+    edge = F.col("_first") - F.lag("_last").over(Window.partitionBy("session_id").orderBy("_b"))
+    gaps = per_bucket.withColumn("edge", edge).groupBy("session_id").agg(
+        (F.sum("_k") + F.count("edge")).alias("_k"),
+        (F.coalesce(F.sum("_s"), F.lit(0.0)) + F.coalesce(F.sum("edge"), F.lit(0))).alias("_s"),
+        (F.coalesce(F.sum("_s2"), F.lit(0.0)) + F.coalesce(F.sum(F.col("edge") * F.col("edge")), F.lit(0))).alias("_s2"),
     )
     base = h.groupBy("session_id").agg(
         F.count(F.lit(1)).alias("hits"),

@@ -128,24 +128,24 @@ TEMPLATE_MASKS = [
 
 
 def message_template(line: str = "line"):
-    """The first line of a log message with its variable parts masked (see ``TEMPLATE_MASKS``)
-    and runs of spaces collapsed; multi-line stack traces keep only their first line."""
-    t = F.regexp_replace(F.col(line), r"(?s)[\r\n].*$", "")
+    """A whole log message with its variable parts masked (see ``TEMPLATE_MASKS``) and runs of white
+    space, line breaks included, collapsed."""
+    t = F.col(line)
     for pattern, mask in TEMPLATE_MASKS:
         t = F.regexp_replace(t, pattern, mask)
     return F.trim(F.regexp_replace(t, r"\s+", " "))
 
 
 def template_counts(lines: DataFrame) -> DataFrame:
-    """Lines per message template. Lines are grouped by level, component and number of message
-    tokens after masking; within a group, a token position that holds more than one value becomes
-    ``<*>``. Output: ``(template, level, component, tokens, lines, example)``."""
+    """Lines per message template. Lines are grouped by level, component, number of message tokens
+    after masking and their first two tokens, which tell unlike messages apart; within a group, a
+    token position that holds more than one value becomes ``<*>``. Output: ``(template, level, component, tokens, lines, example)``."""
     head = r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3} [^ ]+ \[[^\]]*\]\s*"
     parsed = with_component(with_level(lines.where(F.col("line").isNotNull())))
     body = F.when(F.col("component").isNotNull(), F.regexp_replace("line", head, "")).otherwise(F.col("line"))
     masked = parsed.withColumn("_body", body).withColumn("_t", F.split(message_template("_body"), " "))
-    groups = ["level", "component", "tokens"]
-    masked = masked.withColumn("tokens", F.size("_t"))
+    groups = ["level", "component", "tokens", "_lead"]
+    masked = masked.withColumn("tokens", F.size("_t")).withColumn("_lead", F.concat_ws(" ", F.slice("_t", 1, 2)))
     per_pos = (
         masked.select(*groups, F.posexplode("_t").alias("pos", "tok"))
         .groupBy(*groups, "pos")
@@ -160,7 +160,7 @@ def template_counts(lines: DataFrame) -> DataFrame:
     prefix = F.concat_ws(" ", F.col("level"), F.concat(F.lit("["), F.col("component"), F.lit("]")))
     # Unparsed lines have a null level and component; they still form groups.
     same_group = [counts[g].eqNullSafe(shapes[f"_s_{g}"]) for g in groups]
-    joined = counts.join(shapes, same_group[0] & same_group[1] & same_group[2], "left")
+    joined = counts.join(shapes, same_group[0] & same_group[1] & same_group[2] & same_group[3], "left")
     return joined.select(
         F.when(F.col("component").isNotNull(), F.concat_ws(" ", prefix, F.col("_shape")))
         .otherwise(F.col("_shape"))

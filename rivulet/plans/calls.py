@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions.clicklog import hour_of
 from rivulet.operators import calls as ops
 from rivulet.session import new_run_dir
 from rivulet.sinks import tables
@@ -125,3 +126,52 @@ RETRIED_CALLS_SQL = """
 SELECT request_id, count(*) AS deliveries, min(received_at) AS first_received,
        max(received_at) AS last_received
 FROM requests GROUP BY request_id HAVING count(*) >= 2"""
+
+
+def answer_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """Calls never answered or answered more than once, and answers to unknown calls:
+    ``(request_id, problem, answers, first_sent, last_sent)``."""
+    called = read_table(spark, root, "requests").select("request_id", F.lit(True).alias("called"), F.lit(None).cast("timestamp").alias("sent_at"))
+    sent = read_table(spark, root, "answers_sent").select("request_id", F.lit(False).alias("called"), "sent_at")
+    each = called.union(sent).distinct().groupBy("request_id").agg(
+        F.max("called").alias("called"), F.count("sent_at").alias("answers"), F.min("sent_at").alias("first_sent"), F.max("sent_at").alias("last_sent")
+    )
+    problem = F.when(~F.col("called"), "unknown_call").when(F.col("answers") == 0, "unanswered").when(F.col("answers") > 1, "answered_again")
+    return each.select("request_id", problem.alias("problem"), "answers", "first_sent", "last_sent").where(F.col("problem").isNotNull())
+
+
+ANSWER_AUDIT_SQL = """
+WITH a AS (SELECT request_id, count(DISTINCT sent_at) AS answers, min(sent_at) AS first_sent, max(sent_at) AS last_sent
+           FROM answers_sent GROUP BY request_id),
+     r AS (SELECT DISTINCT request_id FROM requests)
+SELECT coalesce(r.request_id, a.request_id) AS request_id,
+       CASE WHEN r.request_id IS NULL THEN 'unknown_call' WHEN a.answers IS NULL THEN 'unanswered' ELSE 'answered_again' END AS problem,
+       coalesce(answers, 0) AS answers, first_sent, last_sent
+FROM r FULL JOIN a ON r.request_id = a.request_id
+WHERE r.request_id IS NULL OR coalesce(a.answers, 0) != 1
+"""
+
+
+def request_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Time from a call's first receipt to its first answer after it, per function and hour of receipt:
+    ``(func, hour, calls, answered, median_us, p95_us, max_us)``. Answers before the receipt are clock
+    errors and don't count."""
+    calls = read_table(spark, root, "requests").groupBy("request_id").agg(F.min(F.struct("received_at", "func")).alias("c"))
+    sent = read_table(spark, root, "answers_sent").distinct()
+    wait = F.unix_micros("sent_at") - F.unix_micros("c.received_at")
+    first = calls.join(sent, "request_id", "left").groupBy("request_id", "c").agg(F.min(F.when(wait >= 0, wait)).alias("us"))
+    least = lambda share: F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY us)").cast("bigint")
+    return first.groupBy(F.col("c.func").alias("func"), hour_of("c.received_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("calls"), F.count("us").alias("answered"), least(0.5).alias("median_us"), least(0.95).alias("p95_us"), F.max("us").alias("max_us")
+    )
+
+
+REQUEST_LATENCY_SQL = """
+WITH c AS (SELECT request_id, arg_min(func, received_at) AS func, min(received_at) AS received_at FROM
+           (SELECT request_id, received_at, any_value(func) AS func FROM requests GROUP BY ALL) GROUP BY request_id),
+     l AS (SELECT c.*, (SELECT min(epoch_us(a.sent_at) - epoch_us(c.received_at)) FROM answers_sent a
+                        WHERE a.request_id = c.request_id AND a.sent_at >= c.received_at) AS us FROM c)
+SELECT func, date_trunc('hour', received_at) AS hour, count(*) AS calls, count(us) AS answered,
+       quantile_disc(us, 0.5) AS median_us, quantile_disc(us, 0.95) AS p95_us, max(us) AS max_us
+FROM l GROUP BY ALL
+"""

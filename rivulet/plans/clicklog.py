@@ -328,3 +328,15 @@ GROUP BY 1"""
 def crawler_session_detection(spark: SparkSession, root: str) -> DataFrame:
     """Sessions scored by how likely they come from an automated crawler, highest first."""
     return clicklog.crawler_scores(_hits(spark, root))
+
+
+def session_bounce_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of visits with a single hit, per host and UTC day of the visit's first hit:
+    ``(host, day, visits, bounces, bounce_rate)``."""
+    h = _hits(spark, root).where(F.col("time").isNotNull())
+    first = h.groupBy("session_id", F.col("time").alias("visit_start")).agg(F.min(F.struct("file", "line_no", "host")).alias("f"))
+    each = clicklog.visits(h).join(first, ["session_id", "visit_start"])
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("visit_start") / 86_400).cast("int"))
+    return each.groupBy(F.col("f.host").alias("host"), day.alias("day")).agg(
+        F.count(F.lit(1)).alias("visits"), F.count_if(F.col("hits") == 1).alias("bounces"), (F.count_if(F.col("hits") == 1) / F.count(F.lit(1))).alias("bounce_rate")
+    )

@@ -137,3 +137,35 @@ def log_template_mining(spark: SparkSession, root: str) -> DataFrame:
 KAFKA_DECODE_ERRORS_SQL = _SQL_RECORDS + """
 SELECT topic, partition, "offset", value FROM recs
 WHERE value IS NOT NULL AND try(decode(value)) IS NULL"""
+
+
+LAG_BLOCK = 1 << 16
+
+
+def kafka_consumer_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Records that each topic partition holds beyond a reader group's latest commit:
+    ``(group_id, topic, partition, committed_offset, lag)``. Whole blocks of offsets beyond the position
+    are summed from their counts; only the block that holds the position is looked into."""
+    last = read_table(spark, root, "reader_offsets").groupBy("group_id", "topic", "partition").agg(
+        F.max(F.struct("committed_at", "committed_offset")).alias("c")
+    )
+    last = last.select("group_id", "topic", "partition", F.col("c.committed_offset").alias("committed_offset"))
+    at = F.coalesce("committed_offset", F.lit(-(2**62)))
+    last = last.withColumn("at", at).withColumn("block", F.floor(F.col("at") / LAG_BLOCK))
+    held = _records(spark, root).withColumn("block", F.floor(F.col("offset") / LAG_BLOCK))
+    whole = held.groupBy("topic", "partition", "block").agg(F.count(F.lit(1)).alias("records"))
+    keys, one = ["topic", "partition"], ["group_id", "topic", "partition"]
+    beyond = last.join(whole.withColumnRenamed("block", "b"), keys).where("b > block").groupBy(one).agg(F.sum("records").alias("n"))
+    inside = last.join(held, [*keys, "block"]).where("offset >= at").groupBy(one).agg(F.count(F.lit(1)).alias("n"))
+    lag = beyond.union(inside).groupBy(one).agg(F.sum("n").alias("lag"))
+    return last.join(lag, one, "left").select(*one, "committed_offset", F.coalesce("lag", F.lit(0)).alias("lag"))
+
+
+KAFKA_CONSUMER_LAG_SQL = """
+WITH p AS (SELECT group_id, topic, partition, arg_max(struct_pack(o := committed_offset), committed_at).o AS committed_offset
+           FROM reader_offsets GROUP BY ALL),
+     r AS (SELECT DISTINCT topic, partition, "offset" FROM kafka_records)
+SELECT p.*, (SELECT count(*) FROM r WHERE r.topic = p.topic AND r.partition = p.partition
+             AND (p.committed_offset IS NULL OR r."offset" >= p.committed_offset)) AS lag
+FROM p
+"""

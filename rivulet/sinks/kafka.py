@@ -18,12 +18,13 @@ def producer_options(brokers: str, acks: str = "all") -> dict[str, str]:
 
 def source_options(brokers: str, topic: str, starting: str = "earliest") -> dict[str, str]:
     """Options for reading one topic with ``format("kafka")`` from the oldest (or latest) offset.
-    On restart a streaming query resumes from its checkpoint and ignores ``starting``."""
+    On restart a streaming query resumes from its checkpoint and ignores ``starting``; it fails if
+    the topic no longer holds the records that come next."""
     return {
         "kafka.bootstrap.servers": brokers,
         "subscribe": topic,
         "startingOffsets": starting,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
     }
 
 

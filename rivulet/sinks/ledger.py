@@ -2,8 +2,7 @@
 
 Entries are written in one folder per commit, named by the first txid it holds (the txid after the
 last stored one) and replaced as a whole, so writing the same commit again leaves the ledger as it
-was. A reader sees whole commits only: Spark writes a folder's files under a temporary name and
-moves them in at job commit.
+was. A reader sees whole commits only: those that Spark has marked as finished.
 """
 
 from __future__ import annotations
@@ -12,8 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
+from rivulet.sinks.tables import read_finished
 from rivulet.sources.tables import COUNT_LEDGER
 
 ENTRY_COLUMNS = ["name", "txid", "n", "total", "committed_at"]
@@ -36,12 +35,7 @@ def commit_entries(entries: DataFrame, ledger_dir: str, name: str, first_txid: i
 def read_entries(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """Every committed entry ``(name, txid, n, total, committed_at)``; empty for a new ledger."""
     schema = "name STRING, txid BIGINT, n BIGINT, total BIGINT, committed_at TIMESTAMP"
-    try:
-        return spark.read.schema(schema).parquet(ledger_dir).drop("commit")
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" not in str(e):
-            raise
-        return spark.createDataFrame([], schema)
+    return read_finished(spark, ledger_dir, "commit", schema)
 
 
 def as_stored_totals(entries: DataFrame) -> DataFrame:

@@ -6,34 +6,41 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _read_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" not in str(e):
-            raise
-        return None
+def finished_folders(spark: SparkSession, root: str, column: str, finished: bool = True) -> dict[str, str]:
+    """The ``<column>=<value>`` folders under ``root`` by value. Only those whose write has finished,
+    which Spark marks with a file, unless ``finished`` is false."""
+    top = spark._jvm.org.apache.hadoop.fs.Path(root)
+    fs = top.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = {}
+    for f in fs.listStatus(top) if fs.exists(top) else []:
+        name = f.getPath().getName()
+        if name.startswith(f"{column}=") and (not finished or fs.exists(spark._jvm.org.apache.hadoop.fs.Path(f.getPath(), "_SUCCESS"))):
+            found[name.partition("=")[2]] = f.getPath().toString()
+    return found
+
+
+def read_finished(spark: SparkSession, root: str, column: str, schema) -> DataFrame:
+    """The rows of all finished ``<column>=<value>`` folders under ``root``, without that column."""
+    folders = sorted(finished_folders(spark, root, column).values())
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def append_new(rows: DataFrame, path: str, keys: list[str]) -> None:
     """Append the rows whose ``keys`` are not in the table at ``path`` yet, as one new load
     folder. Loading the same input again adds nothing."""
     spark = rows.sparkSession
-    existing = _read_or_none(spark, path, rows.schema)
-    fresh = rows if existing is None else rows.join(existing.select(*keys), keys, "left_anti")
+    existing = read_finished(spark, path, "load", rows.schema)
+    fresh = rows.join(existing.select(*keys), keys, "left_anti")
     fresh.write.parquet(os.path.join(path, f"load={uuid.uuid4().hex}"))
 
 
 def read_table_folder(spark: SparkSession, path: str, schema) -> DataFrame:
     """A table written by ``append_new`` (without its load column)."""
-    df = _read_or_none(spark, path, schema)
-    return df if df is not None else spark.createDataFrame([], schema)
+    return read_finished(spark, path, "load", schema)
 
 
 def split_write(rows: DataFrame, bad: Column, good_path: str, quarantine_path: str, reason: Column | None = None) -> None:
@@ -47,29 +54,16 @@ def split_write(rows: DataFrame, bad: Column, good_path: str, quarantine_path: s
 
 
 def write_version(rows: DataFrame, root: str) -> int:
-    """Write ``rows`` as the next version folder ``version=<k>`` under ``root`` and return k.
-    While it is written its files sit in Spark's hidden temporary folder, so readers keep seeing
-    the previous version until the job commits (see ``read_current``)."""
-    current = _current_version(rows.sparkSession, root, rows.schema)
-    k = (current or 0) + 1
+    """Write ``rows`` as the next version folder ``version=<k>`` under ``root`` and return k. Readers
+    keep seeing the previous version until the new one is finished (see ``read_current``)."""
+    k = max(map(int, finished_folders(rows.sparkSession, root, "version", finished=False)), default=0) + 1
     rows.write.parquet(os.path.join(root, f"version={k}"))
     return k
 
 
 def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The rows of the latest committed version under ``root``."""
-    k = _current_version(spark, root, schema)
-    if k is None:
+    """The rows of the latest finished version under ``root``."""
+    versions = finished_folders(spark, root, "version")
+    if not versions:
         return spark.createDataFrame([], schema)
-    return _read_or_none(spark, os.path.join(root, f"version={k}"), schema)
-
-
-def _current_version(spark: SparkSession, root: str, schema: T.StructType) -> int | None:
-    df = _read_or_none(spark, root, _with_version(schema))
-    if df is None:
-        return None
-    return df.agg(F.max("version")).first()[0]
-
-
-def _with_version(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField("version", T.IntegerType())])
+    return spark.read.schema(schema).parquet(versions[max(versions, key=int)])

@@ -1,4 +1,4 @@
-"""Declared schemas and readers for the six tables the jobs work on.
+"""Declared schemas and readers for the tables the jobs work on.
 
 Each table is read with its schema declared, never inferred, so a missing or retyped column
 fails at once. The ``distinct_*`` helpers collapse redelivered copies: every table names the
@@ -67,6 +67,27 @@ COUNT_LEDGER = T.StructType(
     ]
 )
 
+READER_OFFSETS = T.StructType(
+    [
+        T.StructField("group_id", T.StringType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("committed_offset", T.LongType()),
+        T.StructField("committed_at", T.TimestampType()),
+    ]
+)
+
+ANSWERS_SENT = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("sent_at", T.TimestampType())])
+
+SITE_HITS = T.StructType(
+    [
+        T.StructField("hit_id", T.LongType()),
+        T.StructField("session_id", T.StringType()),
+        T.StructField("hit_at", T.TimestampType()),
+        T.StructField("path", T.StringType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "track_lines": TRACK_LINES,
     "sentence_feed": SENTENCE_FEED,
@@ -74,6 +95,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "word_log": WORD_LOG,
     "requests": REQUESTS,
     "count_ledger": COUNT_LEDGER,
+    "reader_offsets": READER_OFFSETS,
+    "answers_sent": ANSWERS_SENT,
+    "site_hits": SITE_HITS,
 }
 
 # Columns that identify one record; rows equal in them are redelivered copies.
@@ -96,6 +120,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its own file system, local or shared; raises if it is absent."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        raise FileNotFoundError(path)
+    return fs.getFileStatus(p).isDirectory()
+
+
 def read_table_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """The same table read as a file stream: every parquet file of ``<name>.parquet`` (a file or a
     folder of files) is picked up once, in modification-time order, and tracked by the checkpoint."""
@@ -103,7 +136,7 @@ def read_table_stream(spark: SparkSession, root: str, name: str, files_per_trigg
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     # A file stream watches a folder; restrict it to the one table file.
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")

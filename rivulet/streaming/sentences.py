@@ -1,49 +1,34 @@
 """Per-minute message and token counts over the sentence feed as a stream.
 
-Each message is timed by its earliest emission and counted once, however late it arrives: the
-stream is ingested exactly once by msg_id (see ``streaming.messages``), and each micro-batch adds
-the counts of its new messages per one-minute window to the window table.
+The stream is ingested exactly once by msg_id (see ``streaming.messages``). Windows are counted from the
+stored messages, so each is timed by its earliest emission and counted once, in whatever order its
+deliveries arrived.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.clicklog import floor_time
 from rivulet.functions.text import token_count
-from rivulet.streaming.messages import ingest_writer
-from rivulet.streaming.runner import drain, read_parquet_or_empty
+from rivulet.streaming.messages import read_messages, run_sentence_ingest
 
-WINDOW_SCHEMA = "window_start TIMESTAMP, messages BIGINT, tokens BIGINT, batch BIGINT"
 MINUTE_MICROS = 60_000_000
 
 
 def window_counts(msgs: DataFrame, micros: int = MINUTE_MICROS) -> DataFrame:
-    """Messages and tokens per tumbling window of emission time, aligned to the epoch (UTC). A row
-    that completes a message counted before without text adds its tokens only."""
-    new_message = ~F.col("completes") if "completes" in msgs.columns else F.lit(True)
+    """Messages and tokens per tumbling window of emission time, aligned to the epoch (UTC)."""
     return msgs.groupBy(floor_time("emitted_at", micros).alias("window_start")).agg(
-        F.count_if(new_message).alias("messages"), F.sum(token_count("sentences")).cast("bigint").alias("tokens")
+        F.count(F.lit(1)).alias("messages"), F.sum(token_count("sentences")).cast("bigint").alias("tokens")
     )
 
 
 def run_tokens_per_minute(spark: SparkSession, root: str, out: str, checkpoint: str, files_per_trigger: int | None = None) -> None:
-    """Ingest messages into ``out/messages`` and add their window counts to ``out/windows``."""
-    store = os.path.join(out, "messages")
-    windows = os.path.join(out, "windows")
-
-    def add_counts(rows: DataFrame, batch_id: int) -> None:
-        window_counts(rows).write.mode("overwrite").parquet(os.path.join(windows, f"batch={batch_id}"))
-
-    drain(ingest_writer(spark, root, store, files_per_trigger, add_counts), checkpoint)
+    """Ingest the messages whose windows ``read_window_counts`` counts into ``out``."""
+    run_sentence_ingest(spark, root, out, checkpoint, files_per_trigger)
 
 
 def read_window_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Final ``(window_start, messages, tokens)``: each window's counts summed over micro-batches."""
-    parts = read_parquet_or_empty(spark, os.path.join(out, "windows"), WINDOW_SCHEMA)
-    return parts.groupBy("window_start").agg(
-        F.sum("messages").cast("bigint").alias("messages"), F.sum("tokens").cast("bigint").alias("tokens")
-    )
+    """``(window_start, messages, tokens)`` of what has been ingested so far."""
+    return window_counts(read_messages(spark, out))

@@ -39,8 +39,8 @@ def test_warn_filter_cases(spark):
 
 
 def _word_log(spark):
-    # The three-partition log of the transactional example, as (partition, offset, word).
-    parts = {0: "cat dog chicken cat dog apple", 1: "cat dog apple banana", 2: "cat cat cat cat cat dog dog dog dog"}
+    # A made-up log as (partition, offset, word).
+    parts = {0: "oak elm oak", 1: "fir oak elm fir fir oak ash", 2: "elm elm oak fir"}
     rows = [(p, o, w) for p, ws in parts.items() for o, w in enumerate(ws.split())]
     return spark.createDataFrame(rows, "partition int, offset bigint, word string")
 
@@ -49,11 +49,11 @@ def test_batches_and_totals(spark):
     b = batches.assign_batches(_word_log(spark))
     totals = batches.batch_totals(batches.partial_counts(b))
     run = {r.txid: (r.n, r.total) for r in batches.running_totals(totals).collect()}
-    assert run == {1: (9, 9), 2: (7, 16), 3: (3, 19)}
+    assert run == {1: (9, 9), 2: (4, 13), 3: (1, 14)}
     g = batches.global_count_row(totals).collect()
-    assert [(r.name, r.total, r.txid) for r in g] == [("GLOBAL-COUNT", 19, 3)]
+    assert [(r.name, r.total, r.txid) for r in g] == [("GLOBAL-COUNT", 14, 3)]
     wc = {r.word: r.n for r in b.groupBy("word").count().withColumnRenamed("count", "n").collect()}
-    assert wc == {"cat": 8, "dog": 7, "apple": 2, "banana": 1, "chicken": 1}
+    assert wc == {"oak": 5, "elm": 4, "fir": 4, "ash": 1}
 
 
 def test_ledger_replay_changes_nothing(spark, scratch):
@@ -70,7 +70,7 @@ def test_ledger_replay_changes_nothing(spark, scratch):
     commit_new_batches(spark, totals, stored(), path)
     commit_new_batches(spark, totals, stored(), path)
     got = sorted((r.txid, r.total) for r in ledger.read_entries(spark, path).collect())
-    assert got == [(1, 9), (2, 16), (3, 19)]
+    assert got == [(1, 9), (2, 13), (3, 14)]
 
 
 def test_running_is_independent_of_chunking(spark):
@@ -164,5 +164,5 @@ def test_transactional_count_keeps_the_global_row(spark, scratch):
     path = scratch + "/ledger"
     for _ in range(2):
         entries = run_transactional_count(spark, _word_log(spark), path)
-    assert sorted((r.txid, r.n, r.total) for r in entries.collect()) == [(1, 9, 9), (2, 7, 16), (3, 3, 19)]
-    assert [tuple(r) for r in read_global_row(spark, path).collect()] == [("GLOBAL-COUNT", 19, 3)]
+    assert sorted((r.txid, r.n, r.total) for r in entries.collect()) == [(1, 9, 9), (2, 4, 13), (3, 1, 14)]
+    assert [tuple(r) for r in read_global_row(spark, path).collect()] == [("GLOBAL-COUNT", 14, 3)]

@@ -71,9 +71,9 @@ def test_results_do_not_depend_on_partitioning(spark):
 
 
 def test_two_shard_routing_of_seventeen_lines(spark):
-    # Seventeen made-up click-log lines with one host and distinct session ids.
+    # Made-up click-log lines with distinct session ids.
     lines = spark.createDataFrame(
-        [("track.log", i, f"www.example.com\t{'X' * 18}{123 + i}\t2017-32-07 09:07:52") for i in range(17)],
+        [("track.log", i, f"shop.test\tvisitor-{i * i}\t2026-03-04 10:00:{i:02d}") for i in range(17)],
         "file string, line_no bigint, log string",
     )
     bal = routing.route_balanced(lines, ["file", "line_no"], F.col("file"), 2)

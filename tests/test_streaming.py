@@ -105,12 +105,13 @@ def test_foreach_batch_rerun_is_idempotent(spark, scratch):
     # Made-up message states of one micro-batch: two new messages, a pure replay, a completion.
     updated = spark.createDataFrame(
         [
-            (1, T0, "a b", now, now, now),
-            (2, T0, None, now, None, now),
-            (3, T0, "x", T0, T0, now),
-            (4, T0, "y", T0, now, now),
+            (1, (T0, now), (False, T0, now, "a b"), now),
+            (2, (T0, now), (True, T0, now, None), now),
+            (3, (T0, T0), (False, T0, T0, "x"), now),
+            (4, (T0, T0), (False, T0, now, "y"), now),
         ],
-        "msg_id bigint, emitted_at timestamp, sentences string, _first_seen timestamp, _first_text timestamp, _last_seen timestamp",
+        "msg_id bigint, _first struct<emitted_at: timestamp, _now: timestamp>, "
+        "_text struct<lost: boolean, emitted_at: timestamp, _now: timestamp, sentences: string>, _last_seen timestamp",
     )
     store = os.path.join(scratch, "store")
     messages.store_batch(updated, 0, store)
