@@ -46,7 +46,8 @@ class Automaton:
         self.ids = ids
         self.label = {i: t for t, i in ids.items()}
         self.starts = {t[:n] for t in ids for n in range(1, len(t) + 1)}
-        self.steps: dict[tuple[str, str], tuple[str, int]] = {}
+        self.begin: dict = {"": ""}  # a state: its text, and by symbol the next state and a token
+        self.states = {"": self.begin}
         self.shorter: dict[int, int] = {}
         n = max(ids.values()) + 1
         self.left, self.right, self.born = list(range(n)), list(range(n)), [0] * n
@@ -57,15 +58,15 @@ class Automaton:
             self.merged[x, y] = time
             self.left[xy], self.right[xy], self.born[xy] = x, y, time
             self.size[xy] = self.size[x] + self.size[y]
-        self.follows: dict[tuple[int, int], bool] = {}
+        self.follows: dict[int, bool] = {}  # by both tokens in one number
 
     def may_follow(self, x: int, y: int) -> bool:
         """Whether token ``y`` has a transition from the state after token ``x``."""
-        known = self.follows.get((x, y))
+        known = self.follows.get(x << 20 | y)
         if known is None:
             if len(self.follows) > 1_000_000:
                 self.follows.clear()
-            known = self.follows[x, y] = self._resolve(x, y)
+            known = self.follows[x << 20 | y] = self._resolve(x, y)
         return known
 
     def _resolve(self, x: int, y: int) -> bool:
@@ -83,15 +84,15 @@ class Automaton:
             else:
                 return True
 
-    def _step(self, seen: str, symbol: str) -> tuple[str, int]:
+    def _step(self, state: dict, symbol: str) -> tuple[dict, int]:
         """The longest end of the text read so far that starts a token, and the longest token there."""
-        before, seen = seen, seen + symbol
+        seen = state[""] + symbol
         while seen not in self.starts:
             seen = seen[1:]
         token = seen
         while token not in self.ids:
             token = token[1:]
-        made = self.steps[before, symbol] = (seen, self.ids[token])
+        made = state[symbol] = (self.states.setdefault(seen, {"": seen}), self.ids[token])
         return made
 
     def _shorter(self, token: int) -> int:
@@ -106,14 +107,14 @@ class Automaton:
         """The token ids of one word, given as base symbols of which the last has the word-end mark.
         Row ``i`` of the table holds the last token of the first ``i`` symbols' encoding: of the tokens
         that end there, the one that may follow the row where it starts."""
-        steps, follows, size, shorter = self.steps.get, self.follows.get, self.size, self.shorter
-        row, seen = [-1], ""
-        for i, symbol in enumerate(symbols, 1):
-            seen, token = steps((seen, symbol)) or self._step(seen, symbol)
+        follows, size, shorter = self.follows.get, self.size, self.shorter
+        row, state, i = [-1], self.begin, 0
+        for symbol in symbols:
+            i += 1
+            state, token = state.get(symbol) or self._step(state, symbol)
             while at := i - size[token]:
-                pair = row[at], token
-                ok = follows(pair)
-                if ok or ok is None and self.may_follow(*pair):
+                ok = follows(row[at] << 20 | token)
+                if ok or ok is None and self.may_follow(row[at], token):
                     break
                 token = shorter[token] if token in shorter else self._shorter(token)
             row.append(token)
@@ -137,7 +138,7 @@ class WordTokenizer:
     out, split into words, encode each word with the automaton. ``form`` turns the ids of a word into
     what is kept of it; frequent words are looked up, in a table of bounded size."""
 
-    KEEP = 300_000
+    KEEP_RUNS, KEEP_WORDS = 1_000_000, 300_000
 
     def __init__(self, spec: dict, form=lambda ids, automaton: ids):
         model = spec["model"]
@@ -149,17 +150,22 @@ class WordTokenizer:
         self.split = regex.compile(SPLIT).findall
         self.spaces, self.odd = regex.compile(r"\S+").findall, re.compile("[\x1c-\x1f]")
         self.bytes = dict(zip(range(256), byte_alphabet(), strict=True))
-        self.form, self.runs = form, {}
+        self.form, self.runs, self.words = form, {}, {}
 
     def _made(self, run: str) -> tuple:
         """The words of a run of characters without white space, each as ``form`` made it."""
-        if len(self.runs) >= self.KEEP:
+        if len(self.runs) >= self.KEEP_RUNS:
             self.runs.clear()
         ids = []
-        for word in self.split(run):
-            symbols = [*word.encode("utf-8").decode("latin-1").translate(self.bytes)]
-            symbols[-1] += WORD_END
-            ids += self.automaton.encode(symbols)
+        for word in [run] if run.isalpha() and run.isascii() else self.split(run):
+            known = self.words.get(word)
+            if known is None:
+                if len(self.words) >= self.KEEP_WORDS:
+                    self.words.clear()
+                symbols = [*(word if word.isascii() else word.encode("utf-8").decode("latin-1")).translate(self.bytes)]
+                symbols[-1] += WORD_END
+                known = self.words[word] = tuple(self.automaton.encode(symbols))
+            ids += known
         made = self.runs[run] = self.form(ids, self.automaton)
         return made
 
