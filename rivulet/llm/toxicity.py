@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SAMPLE_TEXTS = 6_000
+SAMPLE_TEXTS = 5_000
 SAMPLE_CHARS = 10_000
 LANDMARKS = 300
 NEGATIVES = 20_000
@@ -139,7 +139,8 @@ def train(texts: list[str], toxic: list[int], seed: int = 0) -> Model:
     if not len(y) or y.min() == y.max():
         return Model(np.zeros(SLOTS, np.float32), 0.0, np.array([0, 0, 0, 0, 0, 5.0 if len(y) and y[0] else -5.0]))
     draw = np.random.default_rng(seed)
-    bags = [[words(s) for s in _SENTENCE.split(t)] for t in texts]
+    one: dict[str, str] = {}  # each word once in memory
+    bags = [[[one.setdefault(w, w) for w in words(s)] for s in _SENTENCE.split(t)] for t in texts]
     fit = draw.random(len(y)) < 0.7  # the others settle what scores mean for a text
     for label in (0, 1):
         if not fit[y == label].any():
