@@ -83,7 +83,7 @@ def redacted(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
 
     def cut(acc: Column, s: Column) -> Column:
         fresh = F.concat(acc["out"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(mark))
-        out = F.when((s["start"] >= acc["at"]) & ((s["start"] > 0) | (acc["at"] == 0)), fresh).otherwise(acc["out"])
+        out = F.when(s["start"] >= acc["at"], fresh).otherwise(acc["out"])
         return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), out.alias("out"))
 
     whole = F.aggregate(F.array_sort(spans), F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut, lambda a: F.concat(a["out"], F.substring(text, a["at"] + 1, F.length(text))))
