@@ -57,6 +57,11 @@ def time_text_of(log: Column | str) -> Column:
     return F.regexp_replace(F.get(_head_fields(log), 2), "\r\\z", "")
 
 
+def extra_of(log: Column | str) -> Column:
+    """Field 4 and all later ones, with the TABs between them, or null when there is no field 4."""
+    return F.get(_head_fields(log), 3)
+
+
 def parse_log_time(text: Column | str) -> Column:
     """TIMESTAMP (UTC) of a 'YYYY-MM-DD HH:MM:SS' text, or null unless the text has exactly that
     shape and names a real calendar time (month 1-12, a day of that month, hour 0-23, minute and

@@ -7,7 +7,7 @@ as an exact 'YYYY-MM-DD HH:MM:SS' calendar time in UTC.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.clicklog import (
@@ -21,9 +21,6 @@ from rivulet.functions.clicklog import (
 from rivulet.operators.sequence import chunk_of, running
 
 VISIT_GAP_SECONDS = 30 * 60
-# Time bucket for the first pass of sessionising and for gap statistics; bounds the hits one task
-# sorts for a hot session to that session's hits in ten minutes. The result does not depend on it.
-VISIT_BUCKET_SECONDS = 600
 LINES_PER_CHUNK = 1 << 20
 
 
@@ -94,15 +91,16 @@ def quarantine(lines: DataFrame) -> DataFrame:
 
 def file_line_counts(track_lines: DataFrame) -> DataFrame:
     """Per file over the raw table: rows, distinct lines, copies, null lines, hit lines and the
-    largest line number. Copies are identical rows, so grouping by the whole row counts each
-    line's copies with a hash aggregate."""
-    per_line = track_lines.groupBy("file", "line_no", "log").agg(F.count(F.lit(1)).alias("_rows"))
+    largest line number. Copies are identical rows, so what is counted is taken from each
+    before they are grouped, and no line's text is shuffled."""
+    flags = track_lines.select("file", "line_no", F.col("log").isNull().alias("_null"), has_session("log").alias("_hit"))
+    per_line = flags.groupBy("file", "line_no", "_null", "_hit").agg(F.count(F.lit(1)).alias("_rows"))
     return per_line.groupBy("file").agg(
         F.sum("_rows").alias("rows"),
         F.count(F.lit(1)).alias("lines"),
         (F.sum("_rows") - F.count(F.lit(1))).alias("copies"),
-        F.count_if(F.col("log").isNull()).alias("null_lines"),
-        F.count_if(has_session("log")).alias("hits"),
+        F.count_if("_null").alias("null_lines"),
+        F.count_if("_hit").alias("hits"),
         F.max("line_no").alias("max_line_no"),
     )
 
@@ -125,82 +123,56 @@ def late_lines(h: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFram
     return prev.where(lateness > 0).select("file", "line_no", lateness.cast("bigint").alias("lateness_s"))
 
 
-def visits(
-    h: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS, bucket_seconds: int = VISIT_BUCKET_SECONDS
-) -> DataFrame:
+def visits(h: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
     """Per session, hits with a valid time sorted by time and cut where the gap to the previous hit
     exceeds ``gap_seconds``: ``(session_id, visit_start, visit_end, hits)``.
 
-    Two passes keep a hot session off a single task. First each (session, time bucket) is cut into
-    partial visits; then the partial visits, far fewer rows than hits, are cut again with the same
-    rule per session and merged."""
-    timed = h.where(F.col("time").isNotNull()).select(
-        "session_id", F.unix_micros("time").alias("t")
-    )
-    gap = gap_seconds * 1_000_000
-    partial = _cut(
-        timed.withColumn("_bucket", F.floor(F.col("t") / F.lit(bucket_seconds * 1_000_000))),
-        ["session_id", "_bucket"],
-        gap,
-        start="t",
-        end="t",
-        weight=None,
-    )
-    merged = _cut(partial, ["session_id"], gap, start="_start", end="_end", weight="_hits")
-    return merged.select(
-        "session_id",
-        F.timestamp_micros("_start").alias("visit_start"),
-        F.timestamp_micros("_end").alias("visit_end"),
-        F.col("_hits").cast("bigint").alias("hits"),
-    )
+    Hits are counted per session and time first. Logged times are whole seconds, so even a session
+    with a large share of all hits has at most one row to sort per second that the log covers."""
+    t = F.unix_micros("time")
+    timed = h.where(F.col("time").isNotNull()).groupBy("session_id", t.alias("start")).agg(F.count(F.lit(1)).alias("hits"))
+    return join_visits(timed.withColumn("end", F.col("start")), gap_seconds)
 
 
-def _cut(df: DataFrame, keys: list[str], gap: int, start: str, end: str, weight: str | None) -> DataFrame:
-    """Group rows of each key into runs where a row starts more than ``gap`` after the latest end
-    before it; returns ``keys + (_start, _end, _hits)`` per run."""
-    w = Window.partitionBy(*keys).orderBy(start, end)
-    prev_end = F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    new_run = F.when(prev_end.isNull() | ((F.col(start) - prev_end) > F.lit(gap)), 1).otherwise(0)
-    runs = df.withColumn("_new", new_run).withColumn(
-        "_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    grouping = [k for k in keys if k != "_bucket"] if "_bucket" in keys else keys
-    hits_expr = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    out = runs.groupBy(*keys, "_run").agg(
-        F.min(start).alias("_start"), F.max(end).alias("_end"), hits_expr.alias("_hits")
+def join_visits(parts: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Visits from parts of visits ``(session_id, start, end, hits)``, times in microseconds: parts
+    of a session that overlap or lie within the gap belong to one visit."""
+    w = Window.partitionBy("session_id").orderBy("start", "end")
+    last_end = F.max("end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(last_end.isNull() | (F.col("start") - last_end > gap_seconds * 1_000_000), 1).otherwise(0)
+    visit = F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        parts.withColumn("_starts", starts)
+        .withColumn("_visit", visit)
+        .groupBy("session_id", "_visit")
+        .agg(
+            F.timestamp_micros(F.min("start")).alias("visit_start"),
+            F.timestamp_micros(F.max("end")).alias("visit_end"),
+            F.sum("hits").alias("hits"),
+        )
+        .drop("_visit")
     )
-    return out.select(*grouping, "_start", "_end", "_hits")
-
 
-def _gap_sums(gap: Column) -> list[Column]:
-    """Number, sum and sum of squares of the gaps that are not null."""
-    return [F.count(gap).alias("_k"), F.sum(gap).cast("double").alias("_s"), F.sum(gap * gap).cast("double").alias("_s2")]
 
-
-def crawler_scores(h: DataFrame, bucket_seconds: int = VISIT_BUCKET_SECONDS) -> DataFrame:
+def crawler_scores(h: DataFrame) -> DataFrame:
     """Per session, features that separate automated crawlers from people, and a score in [0, 1].
 
     Features: hits; active hours between first and last valid time; hits per active hour; the
     coefficient of variation of gaps between consecutive hits (crawlers request at steady
-    intervals); distinct hosts; share of hits without a valid time. Gaps are taken within
-    (session, ten-minute) buckets so a hot session is sorted by many tasks, and then between the last
-    hit of a bucket and the first of the session's next one.
+    intervals); distinct hosts; share of hits without a valid time. Hits are
+    counted per second first, so a hot session has at most one row to sort per second of the log; the
+    gaps between hits of one second are zero.
 
     The score weighs four parts, each in [0, 1]: volume (0.35; a thousand hits or more scores 1,
     on a log scale), sustained rate (0.25; five hits an active hour or more scores 1), persistence
     (0.2; active a day or more scores 1) and regularity (0.2; one minus the gap variation, trusted
     in proportion to the number of gaps up to twenty)."""
-    timed = h.where(F.col("time").isNotNull()).select("session_id", F.unix_seconds("time").alias("t"))
-    w = Window.partitionBy("session_id", "_b").orderBy("t")
-    inside = timed.withColumn("_b", F.floor(F.col("t") / F.lit(bucket_seconds))).withColumn("gap", F.col("t") - F.lag("t").over(w))
-    per_bucket = inside.groupBy("session_id", "_b").agg(
-        F.min("t").alias("_first"), F.max("t").alias("_last"), *_gap_sums(F.col("gap"))
-    )
-    edge = F.col("_first") - F.lag("_last").over(Window.partitionBy("session_id").orderBy("_b"))
-    gaps = per_bucket.withColumn("edge", edge).groupBy("session_id").agg(
-        (F.sum("_k") + F.count("edge")).alias("_k"),
-        (F.coalesce(F.sum("_s"), F.lit(0.0)) + F.coalesce(F.sum("edge"), F.lit(0))).alias("_s"),
-        (F.coalesce(F.sum("_s2"), F.lit(0.0)) + F.coalesce(F.sum(F.col("edge") * F.col("edge")), F.lit(0))).alias("_s2"),
+    timed = h.where(F.col("time").isNotNull()).groupBy("session_id", F.unix_seconds("time").alias("t")).agg(F.count(F.lit(1)).alias("_hits"))
+    gap = F.col("t") - F.lag("t").over(Window.partitionBy("session_id").orderBy("t"))
+    gaps = timed.withColumn("gap", gap).groupBy("session_id").agg(
+        (F.sum("_hits") - 1).alias("_k"),
+        F.sum("gap").cast("double").alias("_s"),
+        F.sum(F.col("gap") * F.col("gap")).cast("double").alias("_s2"),
     )
     base = h.groupBy("session_id").agg(
         F.count(F.lit(1)).alias("hits"),

@@ -6,6 +6,8 @@ and its size is fixed by its parameters rather than by the data.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ CMS_DEPTH = 5
 CMS_WIDTH = 8192
 CMS_SEED = 1013
 
+TRACKED_ITEMS = 10_000
+
 # HLL sketch sizes: relative standard error about 1.04 / sqrt(2^lg_k).
 HLL_LG_K_TIGHT = 16  # about 0.4%
 HLL_LG_K = 14  # about 0.8%
@@ -69,17 +73,14 @@ def cms_estimate(
     return out.withColumn(name, est).drop(*drop)
 
 
-def heavy_hitters(
-    df: DataFrame, key: str, share: float, depth: int = CMS_DEPTH, width: int = CMS_WIDTH, seed: int = CMS_SEED
-) -> DataFrame:
-    """``(key, n_estimate)`` for every key whose sketch estimate is at least ``share`` of all rows.
-    Every key with a true share of at least ``share`` is found (the sketch never undercounts).
-    Only rows of reported keys are grouped, so the vocabulary is never shuffled."""
-    sketch = count_min_sketch(df, key, depth, width, seed)
-    total = sketch.where(F.col("_row") == 0).agg(F.sum("_cnt")).scalar()
-    probed = cms_estimate(df.select(key), key, sketch, "_est", depth, width, seed)
-    heavy = probed.where(F.col("_est") >= total * F.lit(share))
-    return heavy.groupBy(key).agg(F.max("_est").alias("n_estimate"))
+def heavy_hitters(df: DataFrame, key: str, share: float, tracked: int = TRACKED_ITEMS) -> DataFrame:
+    """``(key, n_estimate)`` for every key that makes up at least ``share`` of all rows, found in one
+    aggregate whose size is set by ``tracked``. Estimates are never too low, and too high by at most
+    3.5 / ``tracked`` of all rows, so a key just short of ``share`` may be reported too."""
+    # Fewer than 2 / share keys can reach half the share, so none that reaches it is cut off.
+    top = F.call_function("approx_top_k", F.col(key), F.lit(math.ceil(2 / share)), F.lit(tracked))
+    found = df.agg(top.alias("top"), F.count(F.lit(1)).alias("total")).select("total", F.inline("top"))
+    return found.where(F.col("count") >= F.col("total") * share).select(F.col("item").alias(key), F.col("count").alias("n_estimate"))
 
 
 def quantiles(col: str | Column, probabilities: list[float], accuracy: int = 10_000) -> Column:

@@ -5,13 +5,14 @@ Every job first collapses redelivered copies to one row per (file, line_no).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 import os
 
-from rivulet.functions.clicklog import has_session, hour_of
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rivulet.functions.clicklog import extra_of, has_session, host_of, hour_of, parse_log_time, session_id_of, time_text_of
 from rivulet.operators import clicklog, routing, sketches
+from rivulet.operators.sequence import chunk_of
 from rivulet.session import new_run_dir
 from rivulet.sinks import tables
 from rivulet.sources.tables import TRACK_LINES, distinct_lines, read_table
@@ -174,36 +175,98 @@ def session_shard_rebalance(spark: SparkSession, root: str, shards: int = 8) ->
 
 # ---- distribution of lines over workers -------------------------------------------------------
 
+def _kept(lines: DataFrame) -> DataFrame:
+    return clicklog.with_session_id(distinct_lines(lines).where(F.col("log").isNotNull()))
+
+
 def _kept_lines(spark: SparkSession, root: str) -> DataFrame:
-    return clicklog.with_session_id(_lines(spark, root).where(F.col("log").isNotNull()))
+    return _kept(read_table(spark, root, "track_lines"))
 
 
 _ORDER = ["file", "line_no"]
 
 
+def _chunk(lines_per_chunk: int = clicklog.LINES_PER_CHUNK) -> Column:
+    # Lines are numbered by many tasks, each with a stretch of one file.
+    return F.struct("file", chunk_of("line_no", lines_per_chunk).alias("part"))
+
+
+def run_click_log_report(lines: DataFrame, out: str, shards: int = 2, lines_per_chunk: int = clicklog.LINES_PER_CHUNK) -> None:
+    """Deal lines ``(file, line_no, log)`` evenly over ``shards`` workers, which number what they
+    receive in (file, line_no) order. Writes the numbered lines to the table ``out/lines`` and each
+    worker's report, a text line per received line, to ``out/report/shard=<worker>``. Null lines are
+    skipped. ``lines`` may come from ``sources.text_files.read_text_lines``."""
+    dealt = routing.route_balanced(_kept(lines.select("file", "line_no", "log")), _ORDER, _chunk(lines_per_chunk), shards)
+    dealt.write.partitionBy("shard").parquet(os.path.join(out, "lines"))
+    numbered = read_numbered_lines(lines.sparkSession, out)
+    numbered.select("shard", _report_line().alias("line")).write.partitionBy("shard").text(os.path.join(out, "report"))
+
+
+def _report_line() -> Column:
+    return F.concat(F.lit("lines :"), F.col("n").cast("string"), F.lit(" session_id: "), F.col("log"))
+
+
+def read_numbered_lines(spark: SparkSession, out: str) -> DataFrame:
+    """The lines written by ``run_click_log_report``: ``(file, line_no, log, session_id, shard, n)``."""
+    schema = "file STRING, line_no BIGINT, log STRING, session_id STRING, shard INT, n BIGINT"
+    return spark.read.schema(schema).parquet(os.path.join(out, "lines")).select("file", "line_no", "log", "session_id", "shard", "n")
+
+
 def click_log_distribution_job(spark: SparkSession, root: str, shards: int = 2) -> DataFrame:
-    """Lines dealt evenly over ``shards`` workers in (file, line_no) order, numbered per worker."""
-    out = routing.route_balanced(_kept_lines(spark, root), _ORDER, F.col("file"), shards)
-    return out.select("file", "line_no", "log", "session_id", "shard", "n")
+    """Lines dealt evenly over ``shards`` workers in (file, line_no) order, numbered per worker and
+    reported by each."""
+    out = new_run_dir(spark, "click_log_distribution_job")
+    run_click_log_report(read_table(spark, root, "track_lines"), out, shards)
+    return read_numbered_lines(spark, out)
+
+
+def click_log_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """The report lines of two workers, as written: ``(worker, n, report)``."""
+    lines = click_log_distribution_job(spark, root)
+    return lines.select(F.col("shard").alias("worker"), "n", _report_line().alias("report"))
+
+
+HITS = "file STRING, line_no BIGINT, host STRING, session_id STRING, hit_time TIMESTAMP, extra STRING, day DATE"
+
+
+def run_click_log_load(lines: DataFrame, out: str) -> None:
+    """Load lines ``(file, line_no, log)`` into two tables: ``out/hits``, typed and split by the UTC
+    day of the logged time, and ``out/rejects``, the lines without a valid time as they are. Lines
+    loaded before are skipped. ``lines`` may come from ``sources.text_files.read_text_lines``."""
+    parsed = distinct_lines(lines.select("file", "line_no", "log")).withColumn("hit_time", parse_log_time(time_text_of("log")))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("hit_time") / 86_400).cast("int"))
+    hits = parsed.where(F.col("hit_time").isNotNull()).select(
+        *_ORDER, host_of("log").alias("host"), session_id_of("log").alias("session_id"), "hit_time", extra_of("log").alias("extra"), day.alias("day")
+    )
+    tables.append_new(hits, os.path.join(out, "hits"), _ORDER, split_by="day")
+    tables.append_new(parsed.where(F.col("hit_time").isNull()).select(*_ORDER, "log"), os.path.join(out, "rejects"), _ORDER)
+
+
+def click_log_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """The hits of the click log as loaded: ``(file, line_no, host, session_id, hit_time, day, extra)``."""
+    out = new_run_dir(spark, "click_log_load_job")
+    run_click_log_load(read_table(spark, root, "track_lines"), out)
+    hits = tables.read_table_folder(spark, os.path.join(out, "hits"), HITS)
+    return hits.select("file", "line_no", "host", "session_id", "hit_time", "day", "extra")
 
 
 def click_log_keyed_job(spark: SparkSession, root: str, shards: int = 2) -> DataFrame:
     """Lines routed by session id (null to worker 0), numbered per worker in (file, line_no) order."""
     routed = routing.route_by_key(_kept_lines(spark, root), "session_id", shards)
-    out = routing.number_within_shard(routed, _ORDER, F.col("file"))
+    out = routing.number_within_shard(routed, _ORDER, _chunk())
     return out.select("file", "line_no", "log", "session_id", "shard", "n")
 
 
 def click_log_broadcast_job(spark: SparkSession, root: str, shards: int = 2) -> DataFrame:
     """Every line sent to each worker; all workers number the lines alike."""
-    numbered = routing.number_in_order(_kept_lines(spark, root), _ORDER, F.col("file"), "n")
+    numbered = routing.number_in_order(_kept_lines(spark, root), _ORDER, _chunk(), "n")
     out = routing.route_to_all(numbered, shards)
     return out.select("shard", "file", "line_no", "log", "session_id", "n")
 
 
 def click_log_global_job(spark: SparkSession, root: str) -> DataFrame:
     """All lines to worker 0, numbered in (file, line_no) order."""
-    numbered = routing.number_in_order(_kept_lines(spark, root), _ORDER, F.col("file"), "n")
+    numbered = routing.number_in_order(_kept_lines(spark, root), _ORDER, _chunk(), "n")
     return routing.route_to_one(numbered).select("file", "line_no", "log", "session_id", "shard", "n")
 
 
@@ -213,9 +276,12 @@ def non_null_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lines_per_shard(spark: SparkSession, root: str, shards: int = 2) -> DataFrame:
-    """Non-null lines each worker receives under balanced routing, showing its balance."""
-    out = click_log_distribution_job(spark, root, shards)
-    return out.groupBy("shard").agg(F.count("log").alias("n"))
+    """Non-null lines each worker receives under balanced routing, showing its balance. Lines are
+    dealt in turn, so their number alone tells each worker's share."""
+    lines = read_table(spark, root, "track_lines").where(F.col("log").isNotNull()).select("file", "line_no").distinct()
+    total = routing.route_to_all(lines.agg(F.count(F.lit(1)).alias("total")), shards)
+    share = F.ceil((F.col("total") - F.col("shard")) / shards).cast("bigint")
+    return total.select("shard", share.alias("n")).where("n > 0")
 
 
 # ---- the same results stated in SQL (DuckDB, tables as views named after them) -----------------
@@ -226,7 +292,7 @@ WITH lines AS (
 fields AS (
   SELECT *, string_split(rtrim(log, chr(9)), chr(9)) AS fs FROM lines),
 hits AS (
-  SELECT file, line_no, log, fs[1] AS host, fs[2] AS session_id, tt AS time_text,
+  SELECT file, line_no, log, fs, fs[1] AS host, fs[2] AS session_id, tt AS time_text,
          CASE WHEN regexp_full_match(tt, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
                    AND substr(tt, 12, 2) <= '23' AND substr(tt, 15, 2) <= '59'
                    AND substr(tt, 18, 2) <= '59'
@@ -311,12 +377,21 @@ SELECT s.shard::INT AS shard, file, line_no, log, session_id, n FROM (
          row_number() OVER (ORDER BY encode(file), line_no) AS n
   FROM fields WHERE log IS NOT NULL) l, range(2) s(shard)"""
 
+CLICK_LOG_LOAD_JOB_SQL = _SQL_LINES + """
+SELECT h.file, h.line_no, h.host, h.session_id, h.time AS hit_time, h.time::DATE AS day,
+       CASE WHEN len(h.fs) > 3 THEN array_to_string(h.fs[4:], chr(9)) END AS extra
+FROM hits h WHERE h.time IS NOT NULL"""
+
 CLICK_LOG_DISTRIBUTION_JOB_SQL = _SQL_LINES + """
 SELECT file, line_no, log, session_id, ((g - 1) % 2)::INT AS shard, ((g - 1) // 2 + 1) AS n FROM (
   SELECT file, line_no, log, CASE WHEN len(fs) >= 2 THEN fs[2] END AS session_id,
          row_number() OVER (ORDER BY encode(file), line_no) AS g
   FROM fields WHERE log IS NOT NULL)"""
 
+CLICK_LOG_REPORT_JOB_SQL = f"""
+SELECT shard AS worker, n, 'lines :' || n || ' session_id: ' || log AS report
+FROM ({CLICK_LOG_DISTRIBUTION_JOB_SQL})"""
+
 NON_NULL_LINES_SQL = _SQL_LINES + "SELECT file, line_no, log FROM lines WHERE log IS NOT NULL"
 
 LINES_PER_SHARD_SQL = _SQL_LINES + """

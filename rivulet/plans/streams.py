@@ -7,6 +7,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rivulet.session import new_run_dir
 from rivulet.sources.tables import read_table_stream
@@ -47,20 +48,25 @@ def word_count_job(spark: SparkSession, root: str) -> DataFrame:
     return words.read_word_totals(spark, out)
 
 
-def word_count_console_job(spark: SparkSession, root: str) -> DataFrame:
-    """Every occurrence with its running count and report line, one count per word kept in the
-    state store: (msg_id, pos, word, n, line)."""
-    out, ck = _dirs(spark, "word_count_console_job")
-    words.run_running_word_count_with_state(spark, root, out, ck)
-    return words.read_occurrences(spark, out)
+def live_word_count_job(spark: SparkSession, root: str) -> DataFrame:
+    """Word totals of the texts in Kafka topic mylog, kept by a stream that goes on running when no
+    input is left; it is stopped here once all records are counted: (word, n)."""
+    out, ck = _dirs(spark, "live_word_count_job")
+    texts = records.topic_lines(read_table_stream(spark, root, "kafka_records")).select(F.col("line").alias("text"))
+    query = words.start_word_count(texts, out, ck)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return words.read_word_totals(spark, out)
 
 
-def stream_running_word_count(spark: SparkSession, root: str) -> DataFrame:
-    """Every occurrence with its running count, with one count per word in the state store:
-    (msg_id, pos, word, n, line)."""
-    out, ck = _dirs(spark, "stream_running_word_count")
-    words.run_running_word_count_with_state(spark, root, out, ck)
-    return words.read_occurrences(spark, out)
+def word_count_console_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every occurrence with its word's count so far and its report line, from the feed read as a
+    stream: (msg_id, pos, word, n, line)."""
+    out, ck = _dirs(spark, "word_count_console_job")
+    words.run_running_word_count(spark, root, out, ck)
+    return words.read_report(spark, out)
 
 
 def log_filter_job(spark: SparkSession, root: str) -> DataFrame:
@@ -104,7 +110,9 @@ def stream_session_visits(spark: SparkSession, root: str) -> DataFrame:
     """Visits built from the line stream: (session_id, visit_start, visit_end, hits)."""
     out, ck = _dirs(spark, "stream_session_visits")
     clicklog.run_session_visits(read_table_stream(spark, root, "track_lines"), out, ck)
-    return clicklog.read_visits(spark, out)
+    finished = os.path.join(os.path.dirname(out), "visits")
+    clicklog.compact_visits(spark, out, finished)
+    return spark.read.parquet(finished)
 
 
 def stream_hourly_hits_watermark(spark: SparkSession, root: str) -> DataFrame:

@@ -26,16 +26,24 @@ def finished_folders(spark: SparkSession, root: str, column: str, finished: bool
 def read_finished(spark: SparkSession, root: str, column: str, schema) -> DataFrame:
     """The rows of all finished ``<column>=<value>`` folders under ``root``, without that column."""
     folders = sorted(finished_folders(spark, root, column).values())
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*folders).drop(column)
 
 
-def append_new(rows: DataFrame, path: str, keys: list[str]) -> None:
+def append_new(rows: DataFrame, path: str, keys: list[str], split_by: str | None = None) -> None:
     """Append the rows whose ``keys`` are not in the table at ``path`` yet, as one new load
-    folder. Loading the same input again adds nothing."""
+    folder, divided into folders by the column ``split_by`` if given. Loading the same input again
+    adds nothing."""
     spark = rows.sparkSession
     existing = read_finished(spark, path, "load", rows.schema)
     fresh = rows.join(existing.select(*keys), keys, "left_anti")
-    fresh.write.parquet(os.path.join(path, f"load={uuid.uuid4().hex}"))
+    folder = os.path.join(path, f"load={uuid.uuid4().hex}")
+    if split_by:
+        # Rows of one value are brought together, so that few files are written, but a large value is split.
+        fresh.hint("rebalance", split_by).write.partitionBy(split_by).parquet(folder)
+    else:
+        fresh.write.parquet(folder)
 
 
 def read_table_folder(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -61,7 +69,7 @@ def write_version(rows: DataFrame, root: str) -> int:
     return k
 
 
-def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+def read_current(spark: SparkSession, root: str, schema: T.StructType | str) -> DataFrame:
     """The rows of the latest finished version under ``root``."""
     versions = finished_folders(spark, root, "version")
     if not versions:

@@ -186,8 +186,9 @@ def message_lengths(sentence_feed: DataFrame) -> DataFrame:
 
 
 def message_texts(sentence_feed: DataFrame) -> DataFrame:
-    """One (msg_id, sentences) row per msg_id, when the emission time is not needed."""
-    return messages(sentence_feed).select("msg_id", "sentences")
+    """One (msg_id, sentences) row per msg_id that has a text, when the emission time is not needed.
+    Replays carry the same sentence, so a plain DISTINCT collapses them."""
+    return sentence_feed.where(F.col("sentences").isNotNull()).select("msg_id", "sentences").distinct()
 
 
 def calls(requests: DataFrame) -> DataFrame:

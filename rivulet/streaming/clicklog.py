@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.clicklog import VISIT_GAP_SECONDS, _cut, hits, visits
+from rivulet.operators.clicklog import VISIT_GAP_SECONDS, hits, join_visits, visits
 from rivulet.streaming.runner import drain, read_parquet_or_empty
 
 VISIT_SCHEMA = "session_id STRING, visit_start TIMESTAMP, visit_end TIMESTAMP, hits BIGINT, batch BIGINT"
@@ -27,19 +27,10 @@ def merge_visits(current: DataFrame, fresh: DataFrame, gap_seconds: int = VISIT_
     """Visits of the union of two sets of hits, from the visits of each: intervals of the same
     session that overlap or lie within the gap are joined. Adding hits only closes gaps, so no
     existing visit is ever split."""
-    rows = current.unionByName(fresh).select(
-        "session_id",
-        F.unix_micros("visit_start").alias("_s"),
-        F.unix_micros("visit_end").alias("_e"),
-        F.col("hits").alias("_h"),
-    )
-    merged = _cut(rows, ["session_id"], gap_seconds * 1_000_000, start="_s", end="_e", weight="_h")
-    return merged.select(
-        "session_id",
-        F.timestamp_micros("_start").alias("visit_start"),
-        F.timestamp_micros("_end").alias("visit_end"),
-        F.col("_hits").cast("bigint").alias("hits"),
+    parts = current.unionByName(fresh).select(
+        "session_id", F.unix_micros("visit_start").alias("start"), F.unix_micros("visit_end").alias("end"), "hits"
     )
+    return join_visits(parts, gap_seconds)
 
 
 def run_session_visits(lines: DataFrame, out: str, checkpoint: str) -> None:

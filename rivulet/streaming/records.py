@@ -29,11 +29,16 @@ def kafka_stream(spark: SparkSession, brokers: str, topic: str = SOURCE_TOPIC, s
     return spark.readStream.format("kafka").options(**source_options(brokers, topic, starting)).load()
 
 
+def topic_lines(records: DataFrame, topic: str = SOURCE_TOPIC) -> DataFrame:
+    """Distinct records of ``topic`` with their text as ``line``. Decoding replaces bad bytes and
+    never fails."""
+    return decode_lines(records.where(F.col("topic") == F.lit(topic)).dropDuplicates(["topic", "partition", "offset"]))
+
+
 def warn_alerts(records: DataFrame, topic: str = SOURCE_TOPIC, alert_topic: str = ALERT_TOPIC) -> DataFrame:
     """Distinct records of ``topic`` whose UTF-8 text contains WARN, as ``(topic, key, value)``
-    rows for ``alert_topic`` with a null key. Decoding replaces bad bytes and never fails."""
-    mine = records.where(F.col("topic") == F.lit(topic)).dropDuplicates(["topic", "partition", "offset"])
-    kept = filter_contains(decode_lines(mine), "line", NEEDLE)
+    rows for ``alert_topic`` with a null key."""
+    kept = filter_contains(topic_lines(records, topic), "line", NEEDLE)
     return to_topic(kept, alert_topic, value="line")
 
 

@@ -1,14 +1,12 @@
-"""Word counts over the sentence feed read as a stream.
+"""Word counts over streams of text.
 
-``run_word_count`` keeps one count per word in the checkpointed state store (no expiry) and writes
+``start_word_count`` keeps one count per word in the checkpointed state store (no expiry) and writes
 the words whose count changed in each micro-batch; the table's current totals are the latest row
-per word. ``run_running_word_count_with_state`` reports every occurrence with its word's count so
-far, keeping one count per word in the state store; ``run_running_word_count`` does the same in
-the JVM only, keeping the per-word totals as a table it rewrites each micro-batch.
+per word. ``run_running_word_count`` reports every occurrence with its word's count so far.
 
-Each msg_id counts once: a streaming de-duplication on msg_id keeps every id seen in state.
-Deliveries whose text is null add no word, so they are dropped before it; a replay that carries
-the text is then the one kept.
+Each msg_id of the sentence feed counts once: a streaming de-duplication on msg_id keeps every id
+seen in state. Deliveries whose text is null add no word, so they are dropped before it; a replay
+that carries the text is then the one kept.
 """
 
 from __future__ import annotations
@@ -18,15 +16,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
+from rivulet.functions.text import tokens
 from rivulet.operators.words import running_word_count, split_words
 from rivulet.sinks import tables
+from rivulet.sinks.text import write_lines
 from rivulet.sources.tables import read_table_stream
-from rivulet.streaming.runner import drain, read_parquet_or_empty
+from rivulet.streaming.runner import drain, read_parquet_or_empty, start
 
 UPDATES_SCHEMA = "word STRING, n BIGINT, batch BIGINT"
-REPORT_SCHEMA = "msg_id BIGINT, pos INT, word STRING, n BIGINT, line STRING, batch BIGINT"
-TOTALS_SCHEMA = "word STRING, n BIGINT, batch BIGINT"
+MESSAGE_SCHEMA = "msg_id BIGINT, sentences STRING, batch BIGINT"
+REPORT_SCHEMA = "msg_id BIGINT, pos INT, word STRING, n BIGINT, line STRING"
 
 
 def _distinct_messages(spark: SparkSession, root: str, files_per_trigger: int | None) -> DataFrame:
@@ -34,16 +35,25 @@ def _distinct_messages(spark: SparkSession, root: str, files_per_trigger: int |
     return stream.where(F.col("sentences").isNotNull()).dropDuplicates(["msg_id"]).select("msg_id", "sentences")
 
 
-def run_word_count(spark: SparkSession, root: str, out: str, checkpoint: str, files_per_trigger: int | None = None) -> None:
-    """Count every word of the feed into ``out``: each micro-batch writes the changed totals."""
-    counts = split_words(_distinct_messages(spark, root, files_per_trigger)).groupBy("word").count()
+def start_word_count(texts: DataFrame, out: str, checkpoint: str, once: bool = False) -> StreamingQuery:
+    """Start counting every word of the stream ``texts(text)`` into ``out``, where
+    ``read_word_totals`` finds the totals at any time. The stream may come from Kafka, the paced
+    source or a table. It runs until ``stop()`` is called on the query, or with ``once`` until the
+    input available now is counted; started again with the same checkpoint, it goes on where it was."""
+    counts = texts.select(F.explode(tokens("text")).alias("word")).groupBy("word").count()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.select("word", F.col("count").alias("n")).write.mode("overwrite").parquet(
             os.path.join(out, f"batch={batch_id}")
         )
 
-    drain(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    return start(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, once)
+
+
+def run_word_count(spark: SparkSession, root: str, out: str, checkpoint: str, files_per_trigger: int | None = None) -> None:
+    """Count every word of the sentence feed's available messages into ``out``."""
+    texts = _distinct_messages(spark, root, files_per_trigger).select(F.col("sentences").alias("text"))
+    start_word_count(texts, out, checkpoint, once=True).awaitTermination()
 
 
 COMPACTED_SCHEMA = T.StructType(
@@ -90,116 +100,24 @@ def compact_word_totals(spark: SparkSession, out: str) -> None:
 def run_running_word_count(
     spark: SparkSession, root: str, out: str, checkpoint: str, files_per_trigger: int | None = None
 ) -> None:
-    """Report each occurrence with its word's running count into ``out/report`` as
-    ``(msg_id, pos, word, n, line)`` and its lines as text into ``out/text``; per-word totals after
-    each micro-batch are kept as state in ``out/totals``. Messages are expected to arrive in msg_id
-    order across micro-batches (any order within one)."""
-    report_dir = os.path.join(out, "report")
-    totals_dir = os.path.join(out, "totals")
+    """Report each word occurrence of the sentence feed with that word's count so far in
+    (msg_id, pos) order, in whatever order messages arrive.
+
+    The stream stores each message once, in ``out/messages``. A late message changes the counts of
+    all later ones, so the report is numbered from the stored messages when the available input is
+    drained: a new version of the table ``out/report`` and of its lines as text in ``out/text``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch feeds two writes; keep it so the de-duplication runs once.
-        batch.persist()
-        prior = _totals_before(spark, totals_dir, batch_id)
-        local = running_word_count(split_words(batch))
-        numbered = local.join(prior.withColumnRenamed("n", "_prior"), "word", "left").withColumn(
-            "n", F.col("n") + F.coalesce(F.col("_prior"), F.lit(0))
-        )
-        lines = numbered.select(
-            "msg_id", "pos", "word", "n", F.concat(F.col("word"), F.lit(" : "), F.col("n").cast("string")).alias("line")
-        )
-        lines.write.mode("overwrite").parquet(os.path.join(report_dir, f"batch={batch_id}"))
-        # The same lines as plain text, one folder per micro-batch, for a console-like reader.
-        spark.read.parquet(os.path.join(report_dir, f"batch={batch_id}")).select("line").write.mode(
-            "overwrite"
-        ).text(os.path.join(out, "text", f"batch={batch_id}"))
-        added = local.groupBy("word").agg(F.count(F.lit(1)).alias("_add"))
-        totals = prior.join(added, "word", "full_outer").select(
-            "word", (F.coalesce(F.col("n"), F.lit(0)) + F.coalesce(F.col("_add"), F.lit(0))).alias("n")
-        )
-        totals.write.mode("overwrite").parquet(os.path.join(totals_dir, f"batch={batch_id}"))
-        batch.unpersist()
+        batch.write.mode("overwrite").parquet(os.path.join(out, "messages", f"batch={batch_id}"))
 
     drain(_distinct_messages(spark, root, files_per_trigger).writeStream.foreachBatch(write), checkpoint)
-
-
-def _totals_before(spark: SparkSession, totals_dir: str, batch_id: int) -> DataFrame:
-    """The totals snapshot of the latest micro-batch before ``batch_id`` (empty at the start)."""
-    snapshots = read_parquet_or_empty(spark, totals_dir, TOTALS_SCHEMA).where(F.col("batch") < F.lit(batch_id))
-    last = snapshots.agg(F.max("batch")).first()[0]
-    if last is None:
-        return spark.createDataFrame([], "word STRING, n BIGINT")
-    return snapshots.where(F.col("batch") == F.lit(last)).select("word", "n")
+    messages = read_parquet_or_empty(spark, os.path.join(out, "messages"), MESSAGE_SCHEMA)
+    counts = running_word_count(split_words(messages))
+    line = F.concat("word", F.lit(" : "), F.col("n").cast("string"))
+    version = tables.write_version(counts.select("msg_id", "pos", "word", "n", line.alias("line")), os.path.join(out, "report"))
+    write_lines(read_report(spark, out), os.path.join(out, "text", f"version={version}"))
 
 
 def read_report(spark: SparkSession, out: str) -> DataFrame:
     """Every reported occurrence ``(msg_id, pos, word, n, line)``."""
-    return read_parquet_or_empty(spark, os.path.join(out, "report"), REPORT_SCHEMA).drop("batch")
-
-
-def write_report_text(spark: SparkSession, out: str, path: str) -> None:
-    """The report as plain text lines '<word> : <count>', for a console-like sink."""
-    read_report(spark, out).select("line").write.text(path)
-
-
-OCCURRENCE_SCHEMA = "msg_id BIGINT, pos INT, word STRING, n BIGINT, line STRING"
-_NUMBERED_SCHEMA = "msg_id BIGINT, pos INT, word STRING, n BIGINT"
-
-
-def running_counts_with_state(messages: DataFrame) -> DataFrame:
-    """Each occurrence with its word's running count, kept as one long per word in the state
-    store: a micro-batch costs what its own words cost, whatever the vocabulary. Python runs once
-    per word and micro-batch over Arrow batches; the report line is built in the JVM after it."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    # Defined here so it is shipped to the Python workers by value, without importing this
-    # package there.
-    def number_occurrences(key, batches, state):
-        import numpy as np
-        import pandas as pd
-
-        frames = list(batches)
-        frame = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        k = len(frame)
-        if k > 1:
-            frame = frame.sort_values(["msg_id", "pos"], kind="stable")
-        seen = state.get[0] if state.exists else 0
-        state.update((int(seen + k),))
-        yield pd.DataFrame(
-            {
-                "msg_id": frame["msg_id"].to_numpy(),
-                "pos": frame["pos"].to_numpy(),
-                "word": key[0],
-                "n": np.arange(seen + 1, seen + k + 1, dtype="int64"),
-            }
-        )
-
-    numbered = split_words(messages).groupBy("word").applyInPandasWithState(
-        number_occurrences, _NUMBERED_SCHEMA, "n BIGINT", "append", GroupStateTimeout.NoTimeout
-    )
-    return numbered.withColumn("line", F.concat(F.col("word"), F.lit(" : "), F.col("n").cast("string")))
-
-
-def run_running_word_count_with_state(
-    spark: SparkSession, root: str, out: str, checkpoint: str, files_per_trigger: int | None = None
-) -> None:
-    """Write every occurrence with its running count to ``out/report`` (parquet) and its report
-    lines to ``out/text``, one folder per micro-batch, replaced if the micro-batch runs again.
-    The per-word counts live in the state store, so a stop and restart neither repeats nor skips
-    an occurrence."""
-    counts = running_counts_with_state(_distinct_messages(spark, root, files_per_trigger))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        report = os.path.join(out, "report", f"batch={batch_id}")
-        batch.write.mode("overwrite").parquet(report)
-        spark.read.parquet(report).select("line").write.mode("overwrite").text(
-            os.path.join(out, "text", f"batch={batch_id}")
-        )
-
-    drain(counts.writeStream.outputMode("append").foreachBatch(write), checkpoint)
-
-
-def read_occurrences(spark: SparkSession, out: str) -> DataFrame:
-    """The occurrences written by ``run_running_word_count_with_state``."""
-    rows = read_parquet_or_empty(spark, os.path.join(out, "report"), OCCURRENCE_SCHEMA + ", batch BIGINT")
-    return rows.select("msg_id", "pos", "word", "n", "line")
+    return tables.read_current(spark, os.path.join(out, "report"), REPORT_SCHEMA)

@@ -65,25 +65,38 @@ def test_word_count_over_micro_batches(spark, scratch):
     )
 
 
-def test_running_counts_over_micro_batches(spark, scratch):
-    stage(spark, scratch, "sentence_feed", feed_parts())
+def test_running_counts_when_earlier_messages_arrive_later(spark, scratch):
+    parts = feed_parts()[::-1]
     out, ck = os.path.join(scratch, "rc"), os.path.join(scratch, "rc_ck")
-    words.run_running_word_count(spark, scratch, out, ck, files_per_trigger=1)
-    got = rows_of_spark(words.read_report(spark, out).select("msg_id", "pos", "word", "n"))
-    want = rows_of_spark(batch_sentences.running_word_count(spark, scratch))
-    assert_same_rows(got, want, "running counts")
-    lines = {r.line for r in words.read_report(spark, out).collect()}
+    for start, some in (0, parts[:2]), (2, parts[2:]), (3, []):
+        stage(spark, scratch, "sentence_feed", some, start)
+        words.run_running_word_count(spark, scratch, out, ck, files_per_trigger=1)
+        got = rows_of_spark(words.read_report(spark, out).select("msg_id", "pos", "word", "n"))
+        assert_same_rows(got, rows_of_spark(batch_sentences.running_word_count(spark, scratch)), "running counts")
+    lines = sorted(r.value for r in spark.read.text(os.path.join(out, "text", "version=3")).collect())
+    assert lines == sorted(r.line for r in words.read_report(spark, out).collect())
     assert "a : 4" in lines and "a : 5" not in lines and " : 1" in lines
 
 
-def test_running_counts_in_state_over_micro_batches(spark, scratch):
-    stage(spark, scratch, "sentence_feed", feed_parts())
-    out, ck = os.path.join(scratch, "rs"), os.path.join(scratch, "rs_ck")
-    words.run_running_word_count_with_state(spark, scratch, out, ck, files_per_trigger=1)
-    got = rows_of_spark(words.read_occurrences(spark, out).select("msg_id", "pos", "word", "n"))
-    assert_same_rows(got, rows_of_spark(batch_sentences.running_word_count(spark, scratch)), "state counts")
-    words.run_running_word_count_with_state(spark, scratch, out, ck, files_per_trigger=1)
-    assert words.read_occurrences(spark, out).count() == len(got)
+def test_word_count_goes_on_until_stopped(spark, scratch):
+    parts = feed_parts()
+    out, ck = os.path.join(scratch, "live"), os.path.join(scratch, "live_ck")
+
+    def count_with(start, *later):
+        stream = read_table_stream(spark, scratch, "sentence_feed").dropDuplicates(["msg_id", "sentences"])
+        query = words.start_word_count(stream.select(F.col("sentences").alias("text")), out, ck)
+        for i, rows in enumerate([None, *later], start - 1):
+            if rows:
+                stage(spark, scratch, "sentence_feed", [rows], i)
+            query.processAllAvailable()
+            assert query.isActive
+            want = rows_of_spark(batch_sentences.word_count(spark, scratch))
+            assert_same_rows(rows_of_spark(words.read_word_totals(spark, out)), want, "totals while running")
+        query.stop()
+
+    stage(spark, scratch, "sentence_feed", parts[:1])
+    count_with(1, parts[1])
+    count_with(2, parts[2])
 
 
 def test_ingest_restart_neither_loses_nor_repeats(spark, scratch):
@@ -166,6 +179,9 @@ def test_request_reply_answers_each_id_once(spark, scratch):
     calls.run_request_reply(read_table_stream(spark, scratch, "requests", files_per_trigger=1), out, ck)
     got = {r.request_id: (r.result, r.status) for r in calls.read_responses(spark, out).collect()}
     assert got == {1: ("103", "ok"), 2: (None, "bad_request"), 5: ("-2147483648", "ok"), 7: ("2", "ok")}
+    # A run that starts afresh finds its answers there already.
+    calls.run_request_reply(read_table_stream(spark, scratch, "requests"), out, ck + "_new")
+    assert calls.read_responses(spark, out).count() == len(got)
     # With a ten-minute watermark the retry at minute 30 is still a duplicate: the watermark moves
     # after each micro-batch and expired ids are forgotten at the end of the next one. By the
     # fifth file the id is gone and its retry is answered again.
