@@ -25,6 +25,8 @@ SAMPLE_TEXTS = 5_000
 LANDMARKS = 300
 NEGATIVES = 20_000
 TURNS = 4
+MORE_OFTEN = 4
+OFTEN = 5
 
 SLOTS = 1 << 20
 LETTERS = 20
@@ -194,7 +196,10 @@ def learn(bags: list[dict[str, int]], toxic: list[int], seed: int = 0) -> Model:
     seen = {label: Counter(p for i in np.flatnonzero(fit & (y == label)) for p in {p for w in bags[i] for p in parts(w)}) for label in (0, 1)}
     share = {label: 1 / max(1, (fit & (y == label)).sum()) for label in (0, 1)}
     ranked = sorted(seen[1], key=lambda w: (3 * seen[0][w] * share[0] - seen[1][w] * share[1], w))
-    clean = sorted(seen[0])
+    # Labels may be wrong and clean texts may quote, so a word may betray toxic texts though some clean
+    # ones have it, if it is often seen and much more frequent in toxic ones.
+    telling = {w: n for w, n in seen[1].items() if not seen[0][w] or (n >= OFTEN and n * share[1] > MORE_OFTEN * seen[0][w] * share[0])}
+    clean = sorted(seen[0].keys() - telling.keys())
     some = [clean[i] for i in draw.permutation(len(clean))[:NEGATIVES]]
     landmarks = list(dict.fromkeys([*ranked[: LANDMARKS * 3 // 4], *some[: LANDMARKS // 4]]))
     slots, weights = subsequences(landmarks)
@@ -207,7 +212,7 @@ def learn(bags: list[dict[str, int]], toxic: list[int], seed: int = 0) -> Model:
     values, vectors = np.linalg.eigh((phi.T @ phi).astype(float))
     keep = values > 1e-3 * values.max()
     basis = (phi @ (vectors[:, keep] / np.sqrt(values[keep]))).astype(np.float32)
-    positive, table, bias = [w for w in ranked[: LANDMARKS // 2] if not seen[0][w]] or ranked[:5], np.zeros(SLOTS, np.float32), 0.0
+    positive, table, bias = [w for w in ranked[: LANDMARKS // 2] if w in telling] or ranked[:5], np.zeros(SLOTS, np.float32), 0.0
     for _ in range(TURNS):
         bad = [*positive, *(v for w in positive for v in misspelt(w, draw))]
         slots, weights = subsequences([*bad, *some])
@@ -215,9 +220,8 @@ def learn(bags: list[dict[str, int]], toxic: list[int], seed: int = 0) -> Model:
         table[used] = basis @ w
         # Of each toxic text the words on the positive side betray it; of clean ones the highest
         # are the hardest, and what seems hidden in clean words without spaces.
-        known = [w for w in seen[1] if not seen[0][w]]
-        scores = word_scores(known, table) + bias
-        positive = [w for w, s in zip(known, scores, strict=True) if s > -0.2 and (seen[1][w] > 1 or s > 0.3)] or positive
+        scores = word_scores(list(telling), table) + bias
+        positive = [w for w, s in zip(telling, scores, strict=True) if s > -0.2 and (seen[1][w] > 1 or s > 0.3)] or positive
         hard = np.argsort(-word_scores(clean, table))[: NEGATIVES // 4]
         glued = ("".join(clean[i] for i in draw.integers(len(clean), size=8)) for _ in range(GLUED if clean else 0))
         seeming = [hidden_word(w, table) for w in glued if len(w) > LETTERS - 2]
