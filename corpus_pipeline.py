@@ -20,18 +20,30 @@ def _join_one(docs: DataFrame, decided: DataFrame, how: str) -> DataFrame:
     return docs.join(decided.withColumnRenamed("id", "doc_id"), "doc_id", how)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a key of its own, ``row``, for every row: ``doc_id`` may be null or repeated."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), *COLUMNS), "keyed")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not rejected as toxic by a classifier learnt from ``labels``."""
-    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    docs = _keyed(docs)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select(F.col("doc_id").alias("id"), "toxic")
-    toxic = stored(toxicity.toxicity(texts, toxicity.fitted(texts, labels)).where("predicted = 1").select("id").distinct(), "toxic")
-    return _join_one(docs.select(COLUMNS), toxic, "left_anti")
+    model = toxicity.fitted(docs.select(F.col("doc_id").alias("id"), "text"), labels)
+    scored = toxicity.toxicity(docs.select(F.col("row").alias("id"), "text"), model)
+    toxic = stored(scored.where("predicted = 1").select(F.col("id").alias("row")), "toxic")
+    return docs.join(toxic, "row", "left_anti").select(COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    groups = minhash.near_duplicates(docs.select(F.col("doc_id").alias("id"), "text"))
-    return _join_one(docs.select(COLUMNS), stored(groups.where("not kept").select("id").distinct(), "repeats"), "left_anti")
+    """One document of each group of near-duplicates: the one with the smallest id, or any if none has an id."""
+    docs = _keyed(docs)
+    groups = stored(minhash.near_duplicates(docs.select(F.col("row").alias("id"), "text")).select(F.col("id").alias("row"), "component_id"), "groups")
+    several = groups.where("row != component_id").select("component_id").distinct()
+    members = stored(groups.join(several, "component_id", "left_semi").join(docs.select("row", "doc_id"), "row"), "members")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    repeats = stored(members.join(first, "component_id").where("row != first.row").select("row"), "repeats")
+    return docs.join(repeats, "row", "left_anti").select(COLUMNS)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
