@@ -11,6 +11,8 @@ one table of weights: a word's score is a sum of looked-up weights.
 
 from __future__ import annotations
 
+import itertools
+import pickle
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -234,8 +236,8 @@ def learn(bags: list[dict[str, int]], toxic: list[int], seed: int = 0) -> Model:
 def fitted(docs: DataFrame, labels: DataFrame) -> Model:
     """A model from the texts of ``docs(id, text)`` that ``labels(id, toxic)`` covers, except those that
     ``held_out`` names. Of more than SAMPLE_TEXTS labelled texts, those with the smallest hash of their id
-    are taken; only training is bounded so. Their words are counted where the texts are, which keeps long
-    texts out of the driver."""
+    are taken; only training is bounded so. Words are counted where the texts are and one task learns from
+    the counts, so the driver gets the finished model alone."""
     known = labels.where(F.col("toxic").isNotNull() & ~held_out("id")).select("id", "toxic").dropDuplicates(["id"])
     chosen = known.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_TEXTS)
 
@@ -245,16 +247,20 @@ def fitted(docs: DataFrame, labels: DataFrame) -> Model:
             lists = pa.array([[w for w, _ in b] for b in bags], pa.list_(pa.string())), pa.array([[n for _, n in b] for b in bags], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column(0), *lists, batch.column(2)], ["id", "words", "counts", "toxic"])
 
+    def learnt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        one: dict[str, str] = {}  # each word once in memory
+        rows = []
+        for batch in batches:
+            for i, ws, ns, toxic in zip(*batch.columns, strict=True):
+                rows.append((i.as_py(), {one.setdefault(w, w): n for w, n in zip(ws.as_py(), ns.as_py(), strict=True)}, toxic.as_py()))
+        rows.sort(key=lambda r: (r[0], list(r[1].items())))
+        model = learn([bag for _, bag, _ in rows], [toxic for _, _, toxic in rows])
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)])], ["model"])
+
     kind = {f.name: f.dataType.simpleString() for f in (docs.schema["id"], known.schema["toxic"])}
     rows = docs.select("id", "text").join(F.broadcast(chosen), "id").select("id", "text", "toxic")
-    rows = rows.mapInArrow(counted, f"id {kind['id']}, words ARRAY<STRING>, counts ARRAY<BIGINT>, toxic {kind['toxic']}").toArrow()
-    one: dict[str, str] = {}  # each word once in memory
-    bags = []
-    for ws, ns in zip(rows["words"], rows["counts"], strict=True):
-        bags.append({one.setdefault(w, w): n for w, n in zip(ws.as_py(), ns.as_py(), strict=True)})
-    ids, toxic = rows["id"].to_pylist(), rows["toxic"].to_pylist()
-    order = sorted(range(len(bags)), key=lambda i: (ids[i], list(bags[i].items())))
-    return learn([bags[i] for i in order], [toxic[i] for i in order])
+    rows = rows.mapInArrow(counted, f"id {kind['id']}, words ARRAY<STRING>, counts ARRAY<BIGINT>, toxic {kind['toxic']}")
+    return pickle.loads(rows.repartition(1).mapInArrow(learnt, "model BINARY").first().model)
 
 
 def held_out(key: str):
@@ -262,28 +268,48 @@ def held_out(key: str):
     return F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0
 
 
+def scores(texts: Iterator[pa.Array], model: Model) -> Iterator[np.ndarray]:
+    """The scores of whole texts, batch by batch; null and empty ones have that of a text without words."""
+    known: dict[str, float] = {}
+    for batch in texts:
+        found = [words(t.as_py() or "") for t in batch]
+        new = list({w for t in found for w in t} - known.keys())
+        if len(known) > 400_000:
+            known = {}
+            new = list({w for t in found for w in t})
+        known.update(zip(new, (word_scores(new, model.table, model.doubt) + model.bias).tolist(), strict=True))
+        yield model.score(np.array([evidence(np.fromiter(map(known.__getitem__, t), np.float64, len(t))) for t in found]))
+
+
+def _small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, rows) for batch in batches for at in range(0, len(batch), rows))
+
+
 def toxicity(docs: DataFrame, model: Model) -> DataFrame:
     """``(id, score, predicted)`` for every row of ``docs(id, text)``: the score of the whole text from 0
     to 1, and whether it is at least 0.5. Null and empty texts have the score of a text without words."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, known = shared.value, {}
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                texts = [words(t.as_py() or "") for t in part.column(1)]
-                new = list({w for t in texts for w in t} - known.keys())
-                if len(known) > 400_000:
-                    known = {}
-                    new = list({w for t in texts for w in t})
-                known.update(zip(new, (word_scores(new, model.table, model.doubt) + model.bias).tolist(), strict=True))
-                scores = model.score(np.array([evidence(np.fromiter(map(known.__getitem__, t), np.float64, len(t))) for t in texts]))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))], ["id", "score", "predicted"])
+        ids, texts = itertools.tee(_small(batches))
+        for part, found in zip(ids, scores((b.column(1) for b in texts), shared.value), strict=True):
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found), pa.array((found >= 0.5).astype(np.int32))], ["id", "score", "predicted"])
 
     return docs.select("id", "text").mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, score DOUBLE, predicted INT")
 
 
+def without_toxic(docs: DataFrame, model: Model) -> DataFrame:
+    """The rows of ``docs``, whatever their columns, whose ``text`` scores below 0.5."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, texts = itertools.tee(_small(batches))
+        for part, found in zip(rows, scores((b.column("text") for b in texts), shared.value), strict=True):
+            yield part.filter(pa.array(found < 0.5))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every whole text of ``documents``, learnt from ``labels``."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select(F.col("doc_id").alias("id"), "text")
