@@ -15,11 +15,6 @@ from rivulet.llm.storage import stored
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-def _join_one(docs: DataFrame, decided: DataFrame, how: str) -> DataFrame:
-    """``docs`` joined with one decision per ``id``, found by ``doc_id``."""
-    return docs.join(decided.withColumnRenamed("id", "doc_id"), "doc_id", how)
-
-
 def _keyed(docs: DataFrame) -> DataFrame:
     """``docs`` stored with a key of its own, ``row``, for every row: ``doc_id`` may be null or repeated."""
     return stored(docs.select(F.monotonically_increasing_id().alias("row"), *COLUMNS), "keyed")
@@ -27,12 +22,10 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not rejected as toxic by a classifier learnt from ``labels``."""
-    docs = _keyed(docs)
+    docs = docs.select(COLUMNS)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select(F.col("doc_id").alias("id"), "toxic")
     model = toxicity.fitted(docs.select(F.col("doc_id").alias("id"), "text"), labels)
-    scored = toxicity.toxicity(docs.select(F.col("row").alias("id"), "text"), model)
-    toxic = stored(scored.where("predicted = 1").select(F.col("id").alias("row")), "toxic")
-    return docs.join(toxic, "row", "left_anti").select(COLUMNS)
+    return toxicity.without_toxic(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,10 +48,14 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as its source's target weight asks for: not at all, once or twice."""
-    sizes = docs.select(F.col("doc_id").alias("id"), "source", mixing.word_count(F.col("text")).alias("size"))
-    copies = stored(mixing.mix(sizes).groupBy("id").agg(F.max("copies").cast("int").alias("copies")), "copies")
-    return _join_one(docs, copies, "left").withColumn("copies", F.explode(F.array_repeat(F.lit(1), F.coalesce("copies", F.lit(1))))).select(COLUMNS)
+    """Each document as often as its source's target weight asks for: not at all, once or twice. Documents
+    may lack an id or share one; those with the same id and text are taken equally often."""
+    docs = docs.select(F.xxhash64("doc_id", "text").alias("key"), *COLUMNS)
+    mixed = mixing.mix(docs.select(F.col("key").alias("id"), "source", mixing.word_count(F.col("text")).alias("size")))
+    copies = stored(mixed.select(F.col("id").alias("key"), F.col("source").alias("of"), F.col("copies").cast("int").alias("copies")), "copies")
+    # The decisions grow with the documents, so they are merged with them rather than broadcast.
+    both = docs.join(copies.hint("merge"), (docs.key == copies.key) & docs.source.eqNullSafe(F.col("of")))
+    return both.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
