@@ -112,6 +112,7 @@ def keep_bitmaps(docs: DataFrame, least: int = 10, keep_first: bool = False) ->
     text; rows that repeat both id and text count as one document. Null ids are allowed."""
     lines = docs.select("id", version(F.col("text")).alias("version"), F.posexplode(line_keys(F.col("text"))).alias("pos", "line"), F.size(F.split("text", "\n", -1)).alias("lines"))
     rows = lines.where("line != ''").select(F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"), *DOC, "pos", "lines")
+    rows = stored(rows, "line-hashes")  # ranges are drawn from one pass over the rows and dealt in another
     order = [*LINE, *DOC, "pos"]
     schema = "h1 BIGINT, h2 BIGINT, id BIGINT, version BIGINT, pos INT, lines INT"
     by_line = rows.repartitionByRange(*order).sortWithinPartitions(*order)
