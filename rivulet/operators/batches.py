@@ -53,11 +53,13 @@ def running_totals(totals: DataFrame, base: int = 0, txids_per_chunk: int = TXID
     return out.select("txid", "n", (F.col("total") + F.lit(base)).cast("bigint").alias("total"))
 
 
-def global_count_row(totals: DataFrame, name: str = GLOBAL_COUNT) -> DataFrame:
-    """The single ``(name, total, txid)`` row with the sum and the last txid; no row when empty."""
+def global_count_row(positions: DataFrame, name: str = GLOBAL_COUNT, take: int = ROWS_PER_TAKE) -> DataFrame:
+    """The single ``(name, total, txid)`` row of distinct log positions: how many there are and their last
+    batch, which is that of the longest partition; no row when empty."""
     return (
-        totals.agg(F.sum("n").cast("bigint").alias("total"), F.max("txid").alias("txid"), F.count(F.lit(1)).alias("_k"))
-        .where(F.col("_k") > 0)
+        partition_summary(positions, take)
+        .agg(F.sum("positions").cast("bigint").alias("total"), F.max("batches").alias("txid"))
+        .where(F.col("txid").isNotNull())
         .select(F.lit(name).alias("name"), "total", "txid")
     )
 
@@ -87,6 +89,33 @@ def compact_ledger(ledger: DataFrame) -> DataFrame:
     ).select("name", "s.txid", "s.total", "s.committed_at", "commits")
 
 
+def next_offsets(entries: DataFrame) -> DataFrame:
+    """``(partition, next)``: where each log partition goes on after the ``entries`` of a run."""
+    return entries.select(F.explode("next_offsets").alias("partition", "next")).groupBy("partition").agg(F.max("next").alias("next"))
+
+
+def uncounted(log: DataFrame, offsets: DataFrame) -> DataFrame:
+    """The log's rows from each partition's next offset on, all rows of a partition without one."""
+    ahead = log.join(offsets, "partition", "left").where(F.col("next").isNull() | (F.col("offset") >= F.col("next")))
+    return ahead.select("partition", "offset")
+
+
+def next_batches(fresh: DataFrame, offsets: DataFrame, txid: int = 0, total: int = 0, run: int = 1, take: int = ROWS_PER_TAKE, shards: int = 5) -> DataFrame:
+    """The ``fresh`` rows of a log in batches after ``txid`` and ``total``, each taking up to ``take`` rows of
+    every partition that has some: ``(txid, n, total, run, next_offsets)``. An entry names the next offset of
+    the partitions that its batch read, and the first entry also those of all others, from ``offsets``. So one
+    run's entries are enough to go on from."""
+    batched = assign_batches(fresh.distinct(), take).withColumn("txid", F.col("txid") + F.lit(txid))
+    shard = row_shard("partition", "offset", n=shards).alias("shard")
+    partial = batched.groupBy("txid", "partition", shard).agg(F.count(F.lit(1)).alias("n"), (F.max("offset") + 1).alias("next"))
+    carried = offsets.select(F.lit(txid + 1).alias("txid"), "partition", F.lit(0).alias("n"), "next")
+    each = partial.drop("shard").unionByName(carried).groupBy("txid", "partition").agg(F.sum("n").alias("n"), F.max("next").alias("next"))
+    reached = F.map_from_entries(F.collect_list(F.struct("partition", "next")))
+    sums = each.groupBy("txid").agg(F.sum("n").cast("bigint").alias("n"), reached.alias("next_offsets"))
+    out = running(sums, [], ["txid"], chunk_of("txid", TXIDS_PER_CHUNK), "total", how="sum", value="n")
+    return out.select("txid", "n", (F.col("total") + F.lit(total)).alias("total"), F.lit(run).alias("run"), "next_offsets")
+
+
 def redeliveries(log: DataFrame, keys: list[str]) -> DataFrame:
     """Positions present in two or more rows, with ``copies``."""
     return (

@@ -45,7 +45,7 @@ def running_global_count(spark: SparkSession, root: str) -> DataFrame:
 
 def global_count(spark: SparkSession, root: str) -> DataFrame:
     """The single GLOBAL-COUNT row: total rows and the last batch."""
-    return batches.global_count_row(_totals(spark, root))
+    return batches.global_count_row(distinct_positions(read_table(spark, root, "word_log")))
 
 
 def word_log_batch_words(spark: SparkSession, root: str) -> DataFrame:
@@ -158,13 +158,21 @@ def commit_new_batches(spark: SparkSession, totals: DataFrame, stored: DataFrame
 
 
 def run_transactional_count(spark: SparkSession, word_log: DataFrame, ledger_dir: str) -> DataFrame:
-    """Cut the log into batches, count each batch on five workers and sum, and commit the running
-    total per batch into ``ledger_dir``, resuming after the ledger's last commit. The one
-    GLOBAL-COUNT row (total and last txid) is then rewritten as the next version of
-    ``<ledger_dir>_global``. Returns every committed entry ``(txid, n, total)``; a rerun on the
-    same ledger returns the same rows."""
-    totals = batches.batch_totals(batches.partial_counts(batches.assign_batches(distinct_positions(word_log))))
-    commit_new_batches(spark, totals, ledger.as_stored_totals(ledger.read_entries(spark, ledger_dir)), ledger_dir)
+    """Count the rows of the log that the ledger in ``ledger_dir`` doesn't cover, in batches that each take
+    the next rows of every partition, and add one entry per batch with the running total. Every partition's
+    next offset is stored with the commits and later runs go on from there, so the log may grow between
+    runs, however unevenly; a partition's new rows must have higher offsets than its counted ones. A run
+    that finds no new row adds nothing. The one GLOBAL-COUNT row (total and last txid) is then rewritten as
+    the next version of ``<ledger_dir>_global``. Returns every entry ``(txid, n, total, run)``."""
+    last = ledger.read_last_commit(spark, ledger_dir)
+    state = last.orderBy(F.desc("txid")).first()
+    if state and state["next_offsets"] is None:
+        raise ValueError(f"the ledger {ledger_dir} doesn't say where the log's partitions go on")
+    txid, total, run = (state["txid"], state["total"], state["run"]) if state else (0, 0, 0)
+    offsets = batches.next_offsets(last)
+    fresh = batches.uncounted(word_log, offsets)
+    if not fresh.isEmpty():
+        ledger.commit_entries(batches.next_batches(fresh, offsets, txid, total, run + 1), ledger_dir, batches.GLOBAL_COUNT, txid + 1)
     tables.write_version(current_global_count(spark, ledger_dir), ledger_dir + "_global")
     return _entries(spark, ledger_dir)
 
@@ -184,28 +192,24 @@ def run_global_count_resume(spark: SparkSession, word_log: DataFrame, stored: Da
     only the later batches into ``ledger_dir``. Returns the newly committed ``(txid, n, total)``."""
     totals = batches.batch_totals(batches.partial_counts(batches.assign_batches(distinct_positions(word_log))))
     commit_new_batches(spark, totals, stored, ledger_dir)
-    return _entries(spark, ledger_dir)
+    return _entries(spark, ledger_dir).drop("run")
 
 
 def current_global_count(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """The one GLOBAL-COUNT row ``(name, total, txid)`` of a ledger: its last commit."""
-    entries = ledger.read_entries(spark, ledger_dir).where(F.col("name") == F.lit(batches.GLOBAL_COUNT))
-    return batches.stored_state(ledger.as_stored_totals(entries)).select(
+    return batches.stored_state(ledger.as_stored_totals(ledger.read_last_commit(spark, ledger_dir))).select(
         F.lit(batches.GLOBAL_COUNT).alias("name"), "total", "txid"
     )
 
 
 def _entries(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    return (
-        ledger.read_entries(spark, ledger_dir)
-        .where(F.col("name") == F.lit(batches.GLOBAL_COUNT))
-        .select("txid", "n", "total")
-    )
+    entries = ledger.read_entries(spark, ledger_dir)
+    return entries.where(F.col("name") == F.lit(batches.GLOBAL_COUNT)).select("txid", "n", "total", "run")
 
 
 def transactional_count_job(spark: SparkSession, root: str) -> DataFrame:
     """The transactional count over the word log into a fresh ledger: (txid, n, total)."""
-    return run_transactional_count(spark, read_table(spark, root, "word_log"), new_run_dir(spark, "transactional_count"))
+    return run_transactional_count(spark, read_table(spark, root, "word_log"), new_run_dir(spark, "transactional_count")).drop("run")
 
 
 def global_count_resume_job(spark: SparkSession, root: str) -> DataFrame:

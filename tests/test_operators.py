@@ -50,7 +50,7 @@ def test_batches_and_totals(spark):
     totals = batches.batch_totals(batches.partial_counts(b))
     run = {r.txid: (r.n, r.total) for r in batches.running_totals(totals).collect()}
     assert run == {1: (9, 9), 2: (4, 13), 3: (1, 14)}
-    g = batches.global_count_row(totals).collect()
+    g = batches.global_count_row(_word_log(spark)).collect()
     assert [(r.name, r.total, r.txid) for r in g] == [("GLOBAL-COUNT", 14, 3)]
     wc = {r.word: r.n for r in b.groupBy("word").count().withColumnRenamed("count", "n").collect()}
     assert wc == {"oak": 5, "elm": 4, "fir": 4, "ash": 1}
@@ -166,3 +166,28 @@ def test_transactional_count_keeps_the_global_row(spark, scratch):
         entries = run_transactional_count(spark, _word_log(spark), path)
     assert sorted((r.txid, r.n, r.total) for r in entries.collect()) == [(1, 9, 9), (2, 4, 13), (3, 1, 14)]
     assert [tuple(r) for r in read_global_row(spark, path).collect()] == [("GLOBAL-COUNT", 14, 3)]
+
+
+def test_transactional_count_of_a_log_that_grows(spark, scratch):
+    from rivulet.plans.wordlog import read_global_row, run_transactional_count
+
+    def grown(*lengths):
+        # A made-up log with copies; a partition of length 0 isn't there yet.
+        rows = [(p, o, None) for p, n in enumerate(lengths) for o in [*range(n), *range(0, n, 2)]]
+        return spark.createDataFrame(rows, "partition int, offset bigint, word string")
+
+    path, seen, positions = scratch + "/ledger", {}, [0, 0, 0, 0]
+    for run, lengths in enumerate([(7, 2, 0, 1), (7, 3, 10, 1), (7, 3, 10, 1), (8, 30, 11, 5)], 1):
+        got = {r.txid: r[1:] for r in run_transactional_count(spark, grown(*lengths), path).collect()}
+        assert seen.items() <= got.items()
+        new, total = [], sum(positions)
+        while positions != list(lengths):
+            n = [min(3, end - at) for at, end in zip(positions, lengths)]
+            positions = [at + k for at, k in zip(positions, n)]
+            total += sum(n)
+            new.append((sum(n), total))
+        assert [got[t][:2] for t in sorted(got.keys() - seen.keys())] == new
+        assert sorted(got) == list(range(1, len(got) + 1))
+        seen = got
+        assert [tuple(r) for r in read_global_row(spark, path).collect()] == [("GLOBAL-COUNT", sum(lengths), len(got))]
+    assert {r[2] for r in seen.values()} == {1, 2, 3}  # the third run found nothing and counts as none
