@@ -79,6 +79,11 @@ def hour_of(ts: Column | str) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
 
 
+def day_of(ts: Column | str) -> Column:
+    """The UTC day of ``ts``, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(24 * MICROS_PER_HOUR)).cast("int"))
+
+
 def floor_time(ts: Column | str, micros_per_unit: int) -> Column:
     """``ts`` truncated to a whole number of ``micros_per_unit`` since the epoch (UTC aligned)."""
     micros = F.unix_micros(_col(ts))

@@ -91,3 +91,19 @@ def chunk_of(col: str | Column, size: int) -> Column:
     """Chunk number of a non-negative integer ordering column: ``floor(col / size)``."""
     c = F.col(col) if isinstance(col, str) else col
     return F.floor(c / F.lit(size)).cast("bigint")
+
+
+def neighbour(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], chunk: Column, name: str, value: Column, step: int = 1) -> DataFrame:
+    """Add ``name``: ``value`` of the next row of the same group (``step`` 1) or the previous one (-1) in
+    ``order_cols`` order, if it lies in the same chunk or the one beside it, else null.
+
+    ``chunk`` is as for ``running``, an integer. Only the edge row of each chunk is carried to its neighbour,
+    so a group with most of the rows is sorted by many tasks."""
+    x = df.withColumn(CHUNK, chunk)
+    boxed = F.struct(value.alias("v"))  # tells a null value from no row
+    w = Window.partitionBy(*group_cols, CHUNK).orderBy(*order_cols)
+    x = x.withColumn(_LOCAL, (F.lead if step > 0 else F.lag)(boxed).over(w))
+    edge = (F.min_by if step > 0 else F.max_by)(boxed, F.struct(*order_cols))
+    edges = df.withColumn(CHUNK, chunk - F.lit(step)).groupBy(*group_cols, CHUNK).agg(edge.alias(_BEFORE))
+    joined = x.join(edges, on=[*group_cols, CHUNK], how="left")
+    return joined.withColumn(name, F.coalesce(_LOCAL, _BEFORE)["v"]).drop(CHUNK, _LOCAL, _BEFORE)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rivulet.session import new_run_dir
 from rivulet.sources.tables import read_table_stream
-from rivulet.streaming import calls, clicklog, ledger, messages, records, sentences, words
+from rivulet.streaming import archive, calls, clicklog, ledger, messages, overdue, records, sentences, words
 from rivulet.streaming.runner import read_parquet_or_empty
 
 
@@ -134,3 +134,31 @@ def stream_global_count(spark: SparkSession, root: str) -> DataFrame:
     out, ck = _dirs(spark, "stream_global_count")
     ledger.run_stream_global_count(read_table_stream(spark, root, "word_log"), out, ck)
     return ledger.read_running_totals(spark, out)
+
+
+def overdue_call_job(spark: SparkSession, root: str) -> DataFrame:
+    """Calls without an answer within thirty seconds, whatever their function: (request_id, func, received_at)."""
+    out, ck = _dirs(spark, "overdue_call_job")
+    overdue.run_overdue_calls(read_table_stream(spark, root, "requests"), read_table_stream(spark, root, "answers_sent"), out, ck)
+    return overdue.read_overdue(spark, out)
+
+
+OVERDUE_CALL_SQL = """
+WITH c AS (SELECT request_id, arg_min(coalesce(func, chr(0)), received_at) AS func, min(received_at) AS received_at FROM requests GROUP BY request_id)
+SELECT request_id, nullif(func, chr(0)) AS func, received_at FROM c WHERE NOT EXISTS (
+  SELECT 1 FROM answers_sent a WHERE a.request_id = c.request_id AND a.sent_at BETWEEN c.received_at AND c.received_at + INTERVAL 30 SECOND)"""
+
+
+def topic_archive_job(spark: SparkSession, root: str) -> DataFrame:
+    """All Kafka records archived once each, as the account of their offset ranges: (topic, partition,
+    first_offset, last_offset, value_bytes)."""
+    out, _ = _dirs(spark, "topic_archive_job")
+    archive.run_topic_archive(read_table_stream(spark, root, "kafka_records"), out)
+    return archive.read_account(spark, out)
+
+
+TOPIC_ARCHIVE_SQL = """
+WITH r AS (SELECT topic, partition, "offset", coalesce(octet_length(any_value(value)), 0) AS size FROM kafka_records GROUP BY topic, partition, "offset"),
+     g AS (SELECT *, "offset" - row_number() OVER (PARTITION BY topic, partition ORDER BY "offset") AS run FROM r)
+SELECT topic, partition, min("offset") AS first_offset, max("offset") AS last_offset, sum(size)::BIGINT AS value_bytes
+FROM g GROUP BY topic, partition, run"""

@@ -88,6 +88,14 @@ SITE_HITS = T.StructType(
     ]
 )
 
+SESSION_REVIEWS = T.StructType(
+    [
+        T.StructField("session_id", T.StringType()),
+        T.StructField("verdict", T.StringType()),
+        T.StructField("reviewed_at", T.TimestampType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "track_lines": TRACK_LINES,
     "sentence_feed": SENTENCE_FEED,
@@ -98,6 +106,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "reader_offsets": READER_OFFSETS,
     "answers_sent": ANSWERS_SENT,
     "site_hits": SITE_HITS,
+    "session_reviews": SESSION_REVIEWS,
 }
 
 # Columns that identify one record; rows equal in them are redelivered copies.

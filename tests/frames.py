@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pandas as pd
 
-TABLES = ["track_lines", "sentence_feed", "kafka_records", "word_log", "requests", "count_ledger", "reader_offsets", "answers_sent", "site_hits"]
+TABLES = ["track_lines", "sentence_feed", "kafka_records", "word_log", "requests", "count_ledger", "reader_offsets", "answers_sent", "site_hits", "session_reviews"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

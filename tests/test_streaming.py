@@ -3,6 +3,7 @@ micro-batch: results equal the batch rule, and restarts on the same checkpoint a
 
 import datetime as dt
 import os
+import random
 import time
 
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from rivulet.plans import clicklog as batch_clicklog
 from rivulet.plans import sentences as batch_sentences
 from rivulet.plans import streams
 from rivulet.sources.tables import SCHEMAS, read_table_stream
-from rivulet.streaming import calls, clicklog, messages, records, words
+from rivulet.streaming import archive, calls, clicklog, messages, overdue, records, words
 from tests.frames import assert_same_rows, rows_of_spark
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, tzinfo=dt.timezone.utc)
@@ -277,3 +278,48 @@ def test_visit_fragments_compact_to_the_same_visits(spark, scratch):
     compacted = os.path.join(scratch, "visits")
     clicklog.compact_visits(spark, out, compacted)
     assert_same_rows(rows_of_spark(spark.read.parquet(compacted)), rows_of_spark(clicklog.read_visits(spark, out)), "compacted")
+
+
+def test_overdue_calls_whatever_comes_first(spark, scratch):
+    # Made-up calls, some received again, and answers early, in time, late, at the very limits, or none.
+    draw = random.Random(5)
+    at = lambda s: T0 + dt.timedelta(seconds=s)
+    called, sent = {}, {}
+    for i in range(300):
+        called[i] = sorted(draw.sample(range(0, 400), draw.choice([1, 1, 2, 3])))
+        sent[i] = [called[i][0] + d for d in draw.sample([-40, -1, 0, 7, 29, 30, 31, 60, 200], draw.choice([0, 1, 2]))]
+    calls_in = [(i, None if i % 9 == 0 else "f", "1 2", "back", at(s)) for i, times in called.items() for s in times]
+    answers_in = [(i, at(s)) for i, times in sent.items() for s in [*times, *times[:1]]] + [(999, at(5))]
+    draw.shuffle(calls_in)
+    draw.shuffle(answers_in)
+    out, ck = os.path.join(scratch, "late"), os.path.join(scratch, "late_ck")
+    # The first run finds all answers but only half of the calls; the third finds nothing new.
+    for start, some_calls, some_answers in (0, [calls_in[:250]], [answers_in[:200], answers_in[200:]]), (2, [calls_in[250:]], []), (3, [], []):
+        stage(spark, scratch, "requests", some_calls, start)
+        stage(spark, scratch, "answers_sent", some_answers, start)
+        streams_in = (read_table_stream(spark, scratch, t, 1) for t in ("requests", "answers_sent"))
+        overdue.run_overdue_calls(*streams_in, out, ck)
+    got = sorted((r.request_id, r.func) for r in overdue.read_overdue(spark, out).collect())
+    late = [i for i in called if not any(0 <= s - called[i][0] <= 30 for s in sent[i])]
+    assert got == [(i, None if i % 9 == 0 else "f") for i in late]
+
+
+def test_archive_of_records_in_any_order(spark, scratch, monkeypatch):
+    monkeypatch.setattr(archive, "SLOT", 16)
+    # Made-up records of two topics with a gap each, null and broken values, and copies in later files.
+    draw = random.Random(6)
+    rows = [(t, p, o, T0 + dt.timedelta(hours=o), None, None if o % 7 == 0 else b"\xff" * (o % 5)) for t in ("a", "b/ c") for p in (0, 1) for o in range(90) if o not in (33, 64 + p)]
+    arriving = rows + draw.sample(rows, 120)
+    draw.shuffle(arriving)
+    out = os.path.join(scratch, "archive")
+    for start, some in (0, [arriving[:150], arriving[150:300]]), (2, [arriving[300:]]), (3, []):
+        stage(spark, scratch, "kafka_records", some, start)
+        archive.run_topic_archive(read_table_stream(spark, scratch, "kafka_records", 1), out)
+    kept = archive.read_archive(spark, out)
+    assert_same_rows(rows_of_spark(kept.drop("of_topic", "day")), rows_of_spark(spark.createDataFrame(rows, SCHEMAS["kafka_records"])), "archive")
+    assert {(r.of_topic, str(r.day)) for r in kept.collect()} == {(t, f"2026-03-0{d}") for t in ("a", "b/ c") for d in range(2, 6)}
+    ranges = {(r.topic, r.partition, r.first_offset, r.last_offset) for r in archive.read_account(spark, out).collect()}
+    assert ranges == {(t, p, *r) for t in ("a", "b/ c") for p in (0, 1) for r in ((0, 32), (34, 63 + p), (65 + p, 89))}
+    # A micro-batch that is run again, as after a failure, changes nothing.
+    archive.archive_batch(spark.createDataFrame(arriving[300:], SCHEMAS["kafka_records"]), 2, out)
+    assert archive.read_archive(spark, out).count() == len(rows)
