@@ -81,15 +81,13 @@ def read_word_totals(spark: SparkSession, out: str) -> DataFrame:
 def compact_word_totals(spark: SparkSession, out: str) -> None:
     """Write the current totals as the next snapshot version beside ``out``, noting the last
     micro-batch it covers, so later reads skip the folders it replaces. Safe while the stream
-    runs: a micro-batch written after the snapshot is read on top of it. Nothing is deleted."""
+    runs: only finished micro-batches are covered, and later ones are read on top. Nothing is deleted."""
     snapshot = tables.read_current(spark, out + "_compacted", COMPACTED_SCHEMA)
     previous = snapshot.agg(F.max("covered")).first()[0]
-    updates = read_parquet_or_empty(spark, out, UPDATES_SCHEMA)
-    if previous is not None:
-        updates = updates.where(F.col("batch") > F.lit(previous))
-    covered = updates.agg(F.max("batch")).first()[0]
-    if covered is None:
+    covered = max(map(int, tables.finished_folders(spark, out, "batch")), default=None)
+    if covered is None or covered == previous:
         return
+    updates = read_parquet_or_empty(spark, out, UPDATES_SCHEMA).where(F.col("batch") > F.lit(-1 if previous is None else previous))
     rows = snapshot.select("word", "n", F.col("covered").alias("batch")).unionByName(
         updates.where(F.col("batch") <= F.lit(covered))
     )

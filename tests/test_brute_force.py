@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from rivulet.plans import calls, clicklog, kafka, sentences, streams
+from rivulet.plans import calls, clicklog, kafka, sentences, streams, wordlog
 from tests.conftest import data_root
 
 FOLDERS = ["sf0.01", "odd"]
@@ -44,6 +44,10 @@ def test_kafka_decoding_jobs(spark, folder):
     alerts = Counter(r.value for r in streams.log_filter_job(spark, root).collect())
     assert alerts == Counter(warn.values())
 
+    sent = Counter((r.topic, r.key, r.value) for r in kafka.alert_messages(spark, root).collect())
+    assert sent == Counter(("mylog_ERROR", None, v) for v in warn.values())
+    assert Counter((r.topic, r.key, r.value) for r in streams.log_filter_exactly_once(spark, root).collect()) == sent
+
     levels = Counter()
     for v in lines.values():
         m = HEAD.match(v) if v is not None else None
@@ -135,3 +139,20 @@ def test_watermarked_streams_never_exceed_the_batch_counts(spark):
 
 def _calls_to_function(spark, root):
     return calls.request_intake(spark, root).count()
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_partial_counts_of_batches(spark, folder):
+    root = os.path.join(data_root(), folder)
+    at = {(r["partition"], r["offset"]) for r in pq.read_table(os.path.join(root, "word_log.parquet")).to_pylist()}
+    rank, sizes = Counter(), Counter()
+    for partition, _ in sorted(at):
+        sizes[rank[partition] // 3 + 1] += 1
+        rank[partition] += 1
+    shards = defaultdict(dict)
+    for r in wordlog.batch_partial_count(spark, root).collect():
+        assert 0 <= r.shard < 5 and r.n > 0 and r.shard not in shards[r.txid]
+        shards[r.txid][r.shard] = r.n
+    assert {t: sum(n.values()) for t, n in shards.items()} == dict(sizes)
+    by_shard = Counter(s for n in shards.values() for s in n for _ in range(n[s]))
+    assert max(by_shard.values()) < 1.5 * min(by_shard.values()) or len(at) < 500

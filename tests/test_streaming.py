@@ -271,6 +271,35 @@ def test_word_totals_compaction_keeps_the_totals(spark, scratch):
     )
 
 
+def test_compaction_leaves_out_an_unfinished_micro_batch(spark, scratch):
+    out = os.path.join(scratch, "wc")
+    totals = lambda: {r.word: r.n for r in words.read_word_totals(spark, out).collect()}
+    put = lambda k, *rows: spark.createDataFrame(rows, "word string, n bigint").coalesce(1).write.mode("overwrite").parquet(os.path.join(out, f"batch={k}"))
+    put(0, ("oak", 1), ("elm", 2))
+    put(1, ("elm", 3))
+    os.remove(os.path.join(out, "batch=1", "_SUCCESS"))  # as if another file of this micro-batch were still to come
+    words.compact_word_totals(spark, out)
+    put(1, ("elm", 3), ("oak", 7))
+    assert totals() == {"oak": 7, "elm": 3}
+    words.compact_word_totals(spark, out)
+    assert totals() == {"oak": 7, "elm": 3}
+
+
+def test_answering_reads_no_answers_of_its_own_checkpoint(spark, scratch):
+    # Made-up calls; the second file retries one.
+    parts = [[(1, "exclaimation", "1 2", "x", T0)], [(1, "exclaimation", "1 2", "x", T0), (2, "exclaimation", "3 4", "y", T0)]]
+    out, ck = os.path.join(scratch, "answers"), os.path.join(scratch, "answers_ck")
+    for i, part in enumerate(parts):
+        stage(spark, scratch, "requests", [part], i)
+        calls.run_request_reply(read_table_stream(spark, scratch, "requests"), out, ck)
+        for folder in os.listdir(out):  # answers that can't be read any more don't matter to later ones
+            for f in os.listdir(os.path.join(out, folder)):
+                if i == 0 and f.endswith(".parquet"):
+                    os.truncate(os.path.join(out, folder, f), 0)
+    later = [f for f in os.listdir(out) if f.endswith("-1")]
+    assert [r.result for r in spark.read.parquet(os.path.join(out, later[0])).collect()] == ["7"]
+
+
 def test_visit_fragments_compact_to_the_same_visits(spark, scratch):
     stage(spark, scratch, "track_lines", track_parts())
     out, ck = os.path.join(scratch, "v"), os.path.join(scratch, "v_ck")
