@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from rivulet.llm import embeddings
 from rivulet.llm.components import connected_components
 from rivulet.llm.embeddings import near_duplicate_vectors
 from rivulet.llm.minhash import near_duplicates
@@ -144,3 +145,19 @@ def test_top_k(spark, k):
 def test_top_k_of_nothing(spark):
     none = spark.createDataFrame([], "id BIGINT, v ARRAY<BIGINT>")
     assert exact_top_k(none, none, 5).collect() == []
+
+
+def test_deep_trees_keep_the_links_of_a_crowd():
+    # A third of the made-up vectors lie close together; the trees are as deep as for a million or more.
+    draw, width, n = np.random.default_rng(2), 64, 12_000
+    vectors = draw.normal(size=(n, width))
+    vectors[: n // 3] = 1 / 8 + draw.normal(size=(n // 3, width)) * 0.22 / 8
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    for total, depth in (1_000_000, 12), (100_000_000, 18):
+        trees = [embeddings.Tree(vectors, depth, seed, total) for seed in range(embeddings.TREES)]
+        row, leaf = embeddings.forest_leaves(trees, vectors)
+        assert np.bincount(row[row < n // 3]).mean() < 20
+        leaves = [set(x) for x in np.split(leaf, np.searchsorted(row, np.arange(1, n)))]
+        a, b = draw.integers(0, n // 3, (2, 20_000))
+        linked = np.flatnonzero((a != b) & ((vectors[a] * vectors[b]).sum(axis=1) >= 0.95))[:5_000]
+        assert np.mean([not leaves[i].isdisjoint(leaves[j]) for i, j in zip(a[linked], b[linked])]) > 0.97
