@@ -1,7 +1,7 @@
 """Global shuffle of a table into shards of equal row counts, in two passes over the data.
 
-The first pass scatters records by a seeded hash of their key into buckets that fit a task's
-memory. The second permutes each bucket (Fisher-Yates, by Spark's ``shuffle``) and writes it. As
+The first pass scatters records by a seeded hash into buckets that fit a task's memory, one to each
+shuffle partition. The second permutes each bucket (Fisher-Yates, by Spark's ``shuffle``) and writes it. As
 the buckets are uniform samples, their concatenation is a uniform order of the whole table; shards
 are equal cuts of that order, so their row counts differ by at most one and each bucket goes to one
 or two shards.
@@ -16,6 +16,8 @@ from pyspark.sql.window import Window
 from rivulet.llm.storage import shared_path
 
 BUCKET_BYTES = 16 << 20
+LARGEST_BUCKET = 256 << 20
+BUCKETS = 10_000  # beyond this number of buckets they grow with the table, up to LARGEST_BUCKET
 
 
 def _bytes(df: DataFrame) -> Column:
@@ -28,20 +30,22 @@ def write_shards(records: DataFrame, key: str, path: str, shards: int, seed: int
     """Write ``records`` to ``path`` as ``shard=<0..shards-1>`` folders of rows ``(slot, record)``:
     ``record`` holds all columns unchanged and ``slot`` counts from 0 without gaps in each shard.
 
-    Equal texts under different keys scatter like any others. Rows that repeat a key, or have none,
-    share a bucket and all stay. With fewer rows than shards some shards are empty; an empty table
+    Equal texts under different keys scatter like any others, and so do different texts under one key or
+    none. Rows that repeat both share a bucket, and all stay. With fewer rows than shards some shards are empty; an empty table
     writes none. The same rows, shards, seed and bucket size give the same order again."""
     rows, total = records.agg(F.count(F.lit(1)), F.sum(_bytes(records))).first()
-    buckets = max(1, -(-(total or 0) // bucket_bytes))
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(buckets)).cast("int")
-    # One row of 12 bytes per bucket: 100 TB in buckets of 16 MB are 75 MB to broadcast.
+    total = total or 0
+    buckets = max(1, -(-total // max(bucket_bytes, min(total // BUCKETS, LARGEST_BUCKET))))
+    texts = [F.col(f"`{c}`") for c, kind in records.dtypes if kind in ("string", "binary")]
+    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(key), *texts), F.lit(buckets)).cast("int")
+    # One row of 12 bytes per bucket: 100 TB in buckets of 256 MB are 5 MB to broadcast.
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     first = records.groupBy(bucket.alias("bucket")).count().select(
         "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first")
     )
     scattered = records.select(bucket.alias("bucket"), F.struct(F.col(key).alias("key"), F.struct("*").alias("record")).alias("r"))
     permuted = (
-        scattered.repartition(buckets, "bucket")
+        scattered.repartitionById(buckets, "bucket")
         .groupBy("bucket")
         .agg(F.sort_array(F.collect_list("r")).alias("r"))
         .sortWithinPartitions("bucket")
