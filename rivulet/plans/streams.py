@@ -66,7 +66,7 @@ def word_count_console_job(spark: SparkSession, root: str) -> DataFrame:
     stream: (msg_id, pos, word, n, line)."""
     out, ck = _dirs(spark, "word_count_console_job")
     words.run_running_word_count(spark, root, out, ck)
-    return words.read_report(spark, out)
+    return words.read_report(spark, out).drop("range")
 
 
 def log_filter_job(spark: SparkSession, root: str) -> DataFrame:

@@ -13,21 +13,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.functions.text import tokens
-from rivulet.operators.words import running_word_count, split_words
+from rivulet.operators.words import split_words
 from rivulet.sinks import tables
-from rivulet.sinks.text import write_lines
 from rivulet.sources.tables import read_table_stream
 from rivulet.streaming.runner import drain, read_parquet_or_empty, start
 
 UPDATES_SCHEMA = "word STRING, n BIGINT, batch BIGINT"
-MESSAGE_SCHEMA = "msg_id BIGINT, sentences STRING, batch BIGINT"
-REPORT_SCHEMA = "msg_id BIGINT, pos INT, word STRING, n BIGINT, line STRING"
+MESSAGES_PER_RANGE = 1 << 20
+MESSAGE_SCHEMA = "msg_id BIGINT, sentences STRING, batch BIGINT, range BIGINT"
+COUNTED_SCHEMA = "msg_id BIGINT, pos INT, word STRING, n BIGINT, through BIGINT, range BIGINT"
 
 
 def _distinct_messages(spark: SparkSession, root: str, files_per_trigger: int | None) -> DataFrame:
@@ -95,27 +95,65 @@ def compact_word_totals(spark: SparkSession, out: str) -> None:
     tables.write_version(current.withColumn("covered", F.lit(covered).cast("bigint")), out + "_compacted")
 
 
+def _range(msg_id: str) -> Column:
+    return F.floor(F.col(msg_id) / F.lit(MESSAGES_PER_RANGE)).cast("bigint").alias("range")
+
+
 def run_running_word_count(
     spark: SparkSession, root: str, out: str, checkpoint: str, files_per_trigger: int | None = None
 ) -> None:
     """Report each word occurrence of the sentence feed with that word's count so far in
     (msg_id, pos) order, in whatever order messages arrive.
 
-    The stream stores each message once, in ``out/messages``. A late message changes the counts of
-    all later ones, so the report is numbered from the stored messages when the available input is
-    drained: a new version of the table ``out/report`` and of its lines as text in ``out/text``."""
+    The stream stores each message once, in ``out/messages``, divided into ranges of ids. Once the available
+    input is drained, the ranges that got new messages are numbered anew, each from 1, in ``out/counted``,
+    and their totals per word go to ``out/totals``. What earlier ranges add to a count is looked up when the
+    report is read, so a late message leaves the other ranges as they are. The report's lines in
+    ``out/text`` do change from its range on, and are written from there on."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out, "messages", f"batch={batch_id}"))
+        split = batch.select("*", _range("msg_id")).hint("rebalance", "range")
+        split.write.mode("overwrite").partitionBy("range").parquet(os.path.join(out, "messages", f"batch={batch_id}"))
 
     drain(_distinct_messages(spark, root, files_per_trigger).writeStream.foreachBatch(write), checkpoint)
     messages = read_parquet_or_empty(spark, os.path.join(out, "messages"), MESSAGE_SCHEMA)
-    counts = running_word_count(split_words(messages))
-    line = F.concat("word", F.lit(" : "), F.col("n").cast("string"))
-    version = tables.write_version(counts.select("msg_id", "pos", "word", "n", line.alias("line")), os.path.join(out, "report"))
-    write_lines(read_report(spark, out), os.path.join(out, "text", f"version={version}"))
-
-
-def read_report(spark: SparkSession, out: str) -> DataFrame:
-    """Every reported occurrence ``(msg_id, pos, word, n, line)``."""
-    return tables.read_current(spark, os.path.join(out, "report"), REPORT_SCHEMA)
+    done = max(map(int, tables.finished_folders(spark, os.path.join(out, "totals"), "through")), default=-1)
+    touched = messages.where(F.col("batch") > F.lit(done)).groupBy("range").agg(F.max("batch").alias("last"))
+    first, last = touched.agg(F.min("range"), F.max("last")).first()
+    if last is None:
+        return
+    words = split_words(messages.join(touched, "range", "left_semi")).withColumn("range", _range("msg_id"))
+    place = F.row_number().over(Window.partitionBy("word", "range").orderBy("msg_id", "pos")).cast("bigint")
+    counted = os.path.join(out, "counted", f"through={last}")
+    words.withColumn("n", place).hint("rebalance", "range").write.mode("overwrite").partitionBy("range").parquet(counted)
+    totals = spark.read.schema(COUNTED_SCHEMA).parquet(counted).groupBy("range", "word").agg(F.max("n").alias("n"))
+    totals.write.mode("overwrite").parquet(os.path.join(out, "totals", f"through={last}"))
+    lines = read_report(spark, out, first).select("range", "line").hint("rebalance", "range")
+    lines.write.mode("overwrite").partitionBy("range").text(os.path.join(out, "text", f"through={last}"))
+
+
+def _current(rows: DataFrame) -> DataFrame:
+    """Of each range's rows, those written last."""
+    latest = rows.groupBy("range").agg(F.max("through").alias("through"))
+    return rows.join(latest, ["range", "through"]).drop("through")
+
+
+def read_report(spark: SparkSession, out: str, first_range: int | None = None) -> DataFrame:
+    """Every reported occurrence ``(msg_id, pos, word, n, line, range)`` from a range of message ids on."""
+    folders = tables.finished_folders(spark, os.path.join(out, "totals"), "through")
+    if not folders:
+        return spark.createDataFrame([], "msg_id BIGINT, pos INT, word STRING, n BIGINT, line STRING, range BIGINT")
+    finished = F.col("through").isin([int(k) for k in folders])
+    totals = _current(spark.read.schema("range BIGINT, word STRING, n BIGINT, through BIGINT").parquet(os.path.join(out, "totals")).where(finished))
+    earlier = Window.partitionBy("word").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select("word", "range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    counted = spark.read.schema(COUNTED_SCHEMA).parquet(os.path.join(out, "counted")).where(finished)
+    if first_range is not None:
+        counted = counted.where(F.col("range") >= first_range)
+    n = F.col("n") + F.col("before")
+    return _current(counted).join(before, ["word", "range"]).select("msg_id", "pos", "word", n.alias("n"), F.concat("word", F.lit(" : "), n.cast("string")).alias("line"), "range")
+
+
+def read_report_lines(spark: SparkSession, out: str) -> DataFrame:
+    """The lines ``value`` of the report's text files."""
+    return _current(spark.read.schema("value STRING, through BIGINT, range BIGINT").text(os.path.join(out, "text"))).select("value")

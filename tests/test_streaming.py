@@ -66,7 +66,8 @@ def test_word_count_over_micro_batches(spark, scratch):
     )
 
 
-def test_running_counts_when_earlier_messages_arrive_later(spark, scratch):
+def test_running_counts_when_earlier_messages_arrive_later(spark, scratch, monkeypatch):
+    monkeypatch.setattr(words, "MESSAGES_PER_RANGE", 4)
     parts = feed_parts()[::-1]
     out, ck = os.path.join(scratch, "rc"), os.path.join(scratch, "rc_ck")
     for start, some in (0, parts[:2]), (2, parts[2:]), (3, []):
@@ -74,9 +75,16 @@ def test_running_counts_when_earlier_messages_arrive_later(spark, scratch):
         words.run_running_word_count(spark, scratch, out, ck, files_per_trigger=1)
         got = rows_of_spark(words.read_report(spark, out).select("msg_id", "pos", "word", "n"))
         assert_same_rows(got, rows_of_spark(batch_sentences.running_word_count(spark, scratch)), "running counts")
-    lines = sorted(r.value for r in spark.read.text(os.path.join(out, "text", "version=3")).collect())
+    lines = sorted(r.value for r in words.read_report_lines(spark, out).collect())
     assert lines == sorted(r.line for r in words.read_report(spark, out).collect())
     assert "a : 4" in lines and "a : 5" not in lines and " : 1" in lines
+    # A late message has only its own range counted anew, and the third run, without input, none.
+    stage(spark, scratch, "sentence_feed", [[(11, T0, "a b"), (0, T0, "a")]], 4)
+    words.run_running_word_count(spark, scratch, out, ck)
+    got = rows_of_spark(words.read_report(spark, out).select("msg_id", "pos", "word", "n"))
+    assert_same_rows(got, rows_of_spark(batch_sentences.running_word_count(spark, scratch)), "running counts")
+    runs = sorted(os.listdir(os.path.join(out, "counted")), key=lambda f: int(f.partition("=")[2]))
+    assert len(runs) == 3 and {f for f in os.listdir(os.path.join(out, "counted", runs[-1])) if f.startswith("range=")} == {"range=0", "range=2"}
 
 
 def test_word_count_goes_on_until_stopped(spark, scratch):
