@@ -107,3 +107,19 @@ def neighbour(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str
     edges = df.withColumn(CHUNK, chunk - F.lit(step)).groupBy(*group_cols, CHUNK).agg(edge.alias(_BEFORE))
     joined = x.join(edges, on=[*group_cols, CHUNK], how="left")
     return joined.withColumn(name, F.coalesce(_LOCAL, _BEFORE)["v"]).drop(CHUNK, _LOCAL, _BEFORE)
+
+
+def even_chunks(df: DataFrame, col: str, chunks: int = 1024, sample: int = 20_000) -> Column:
+    """A chunk number for the text column ``col`` that doesn't decrease along it and gives every chunk about
+    as many rows, whatever prefixes the texts share. Boundaries are taken from the ``sample`` distinct texts
+    with the smallest hash, which is all that the driver sees; the result of ``running`` doesn't depend on them."""
+    rows = df.select(col).where(F.col(col).isNotNull()).distinct().orderBy(F.xxhash64(col), col).limit(sample).collect()
+    found = sorted(r[0] for r in rows)
+    bounds = found[:: max(1, -(-len(found) // chunks))][1:]
+    if not bounds:
+        return F.lit(0).cast("bigint")
+    # A binary search in the sorted boundaries: how many are not above the value.
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range(len(bounds).bit_length()))))
+    listed = F.lit(bounds)
+    further = lambda at, step: F.when(F.try_element_at(listed, at + step) <= F.col(col), at + step).otherwise(at)
+    return F.aggregate(steps, F.lit(0), further).cast("bigint")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.clicklog import hour_of
 from rivulet.operators import calls as ops
+from rivulet.operators.sequence import chunk_of, running
 from rivulet.session import new_run_dir
 from rivulet.sinks import tables
 from rivulet.sources.tables import calls as distinct_calls
@@ -160,10 +161,16 @@ def request_latency(spark: SparkSession, root: str) -> DataFrame:
     sent = read_table(spark, root, "answers_sent").distinct()
     wait = F.unix_micros("sent_at") - F.unix_micros("c.received_at")
     first = calls.join(sent, "request_id", "left").groupBy("request_id", "c").agg(F.min(F.when(wait >= 0, wait)).alias("us"))
-    least = lambda share: F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY us)").cast("bigint")
-    return first.groupBy(F.col("c.func").alias("func"), hour_of("c.received_at").alias("hour")).agg(
-        F.count(F.lit(1)).alias("calls"), F.count("us").alias("answered"), least(0.5).alias("median_us"), least(0.95).alias("p95_us"), F.max("us").alias("max_us")
+    group = [F.col("c.func").alias("func"), hour_of("c.received_at").alias("hour")]
+    counts = first.groupBy(*group, "us").agg(F.count(F.lit(1)).alias("n")).withColumn("key", F.coalesce(F.concat(F.lit("="), "func"), F.lit("")))
+    sums = counts.groupBy("key", "func", "hour").agg(
+        F.sum("n").alias("calls"), F.coalesce(F.sum(F.when(F.col("us").isNotNull(), F.col("n"))), F.lit(0)).alias("answered"), F.max("us").alias("max_us")
     )
+    # A busy function's latencies are counted up in slices of about a second, by many tasks.
+    upto = running(counts.where("us IS NOT NULL").select("key", "hour", "us", "n"), ["key", "hour"], ["us"], chunk_of("us", 1 << 20), "upto", how="sum", value="n")
+    least = lambda percent: F.min(F.when(F.col("upto") * 100 >= F.col("answered") * percent, F.col("us")))
+    ranks = upto.join(sums.select("key", "hour", "answered"), ["key", "hour"]).groupBy("key", "hour").agg(least(50).alias("median_us"), least(95).alias("p95_us"))
+    return sums.join(ranks, ["key", "hour"], "left").select("func", "hour", "calls", "answered", "median_us", "p95_us", "max_us")
 
 
 REQUEST_LATENCY_SQL = """

@@ -2,10 +2,11 @@
 the running-number operator and the load balancer, each against a brute-force version."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from rivulet.operators import batches, calls, records, routing
+from rivulet.operators import batches, calls, records, routing, sequence
 from rivulet.operators.sequence import chunk_of, running
 from rivulet.operators.words import running_word_count, split_words, word_count
 from rivulet.plans.wordlog import commit_new_batches
@@ -191,3 +192,13 @@ def test_transactional_count_of_a_log_that_grows(spark, scratch):
         seen = got
         assert [tuple(r) for r in read_global_row(spark, path).collect()] == [("GLOBAL-COUNT", sum(lengths), len(got))]
     assert {r[2] for r in seen.values()} == {1, 2, 3}  # the third run found nothing and counts as none
+
+
+def test_even_chunks_of_keys_with_a_common_prefix(spark):
+    keys = spark.range(5000).select(F.format_string("visitor-%05d-é", "id").alias("key"))
+    chunk = sequence.even_chunks(keys, "key", chunks=50, sample=2000)
+    got = [(r.key, r.chunk) for r in keys.select("key", chunk.alias("chunk")).orderBy("key").collect()]
+    assert [c for _, c in got] == sorted(c for _, c in got)
+    sizes = Counter(c for _, c in got)
+    assert len(sizes) == 50 and max(sizes.values()) < 250
+    assert [r[0] for r in keys.limit(1).select(sequence.even_chunks(keys.limit(0), "key")).collect()] == [0]
