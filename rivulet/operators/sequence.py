@@ -109,11 +109,12 @@ def neighbour(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str
     return joined.withColumn(name, F.coalesce(_LOCAL, _BEFORE)["v"]).drop(CHUNK, _LOCAL, _BEFORE)
 
 
-def even_chunks(df: DataFrame, col: str, chunks: int = 1024, sample: int = 20_000) -> Column:
-    """A chunk number for the text column ``col`` that doesn't decrease along it and gives every chunk about
-    as many rows, whatever prefixes the texts share. Boundaries are taken from the ``sample`` distinct texts
-    with the smallest hash, which is all that the driver sees; the result of ``running`` doesn't depend on them."""
-    rows = df.select(col).where(F.col(col).isNotNull()).distinct().orderBy(F.xxhash64(col), col).limit(sample).collect()
+def even_chunks(df: DataFrame, col: str, chunks: int = 256, sample: int = 10_000) -> Column:
+    """A chunk number for the text column ``col``, which holds each text once. It doesn't decrease along the
+    texts and gives every chunk about as many, whatever prefixes they share. Boundaries are taken from the
+    ``sample`` texts with the smallest hash, which is all that the driver sees; the result of ``running``
+    doesn't depend on them."""
+    rows = df.select(col).where(F.col(col).isNotNull()).orderBy(F.xxhash64(col), col).limit(sample).collect()
     found = sorted(r[0] for r in rows)
     bounds = found[:: max(1, -(-len(found) // chunks))][1:]
     if not bounds:
