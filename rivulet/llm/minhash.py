@@ -6,10 +6,15 @@ prefix with it, so the depth at which two are compared follows how crowded their
 neighbours whose whole signatures agree well enough are candidates, and links are confirmed on full
 shingle sets. In a crowded region many edited copies may be linked only through the text they come
 from, which can't be next to all of them. Its signature is what most of the region agrees on, so the
-most typical documents of each such region are neighbours of all in it. Equal sets are one document throughout, which keeps a text with many copies cheap.
+most typical documents of each such region are neighbours of all in it. Equal sets are one document
+throughout, which keeps a text with many copies cheap.
+
+Where a region has more documents than are compared as neighbours, as with texts from one template, the
+forest alone could miss links. All documents of such regions are therefore also joined on their rarest
+shingles, which finds every link among them.
 
 A large family of near copies needs few links to hang together. So the nearest neighbours of three
-trees are confirmed first, and of the other candidates only those between groups still apart.
+trees are confirmed first, and of all other candidates only those between groups still apart.
 """
 
 from __future__ import annotations
@@ -24,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from rivulet.llm.components import connected_components
+from rivulet.llm.rare_join import similar_candidates
 from rivulet.llm.shingles import shingle_sets
 from rivulet.llm.storage import stored
 
@@ -102,15 +108,20 @@ def _majority(lists: str) -> Column:
     return F.expr(f"aggregate(sequence(0, 63), 0L, (bits, i) -> bits | if({ones} * 2 > size({lists}), shiftleft(1L, i), 0L))")
 
 
-def typical_pairs(rows: DataFrame, percent: int) -> DataFrame:
-    """Pairs of each document in a crowded region with the region's most typical ones."""
+def crowded_regions(rows: DataFrame) -> DataFrame:
+    """``(tree, region, m, low, high)`` for each document ``m`` of a region with more documents than are
+    compared as neighbours; ``low`` and ``high`` are what most signatures there agree on."""
     regions = F.array(*(F.substring("label", 1, 4 * d) for d in REGION_DEPTHS))
     members = rows.select("tree", F.explode(regions).alias("region"), F.struct("id", "n_shingles", "low", "high").alias("m"))
     voter = F.pmod(F.xxhash64(F.lit(1), "m.id"), F.lit(VOTERS))
     votes = members.groupBy("tree", "region", voter.alias("voter")).agg(F.count(F.lit(1)).alias("n"), F.min("m").alias("m"))
     votes = votes.groupBy("tree", "region").agg(F.sum("n").alias("n"), F.collect_list("m.low").alias("lows"), F.collect_list("m.high").alias("highs"))
-    crowded = stored(votes.where(F.col("n") > 2 * NEIGHBOURS).select("tree", "region", _majority("lows").alias("low"), _majority("highs").alias("high")), "regions")
-    members = stored(members.join(crowded, ["tree", "region"]), "members")
+    crowded = stored(votes.where(F.col("n") > NEIGHBOURS + 1).select("tree", "region", _majority("lows").alias("low"), _majority("highs").alias("high")), "regions")
+    return stored(members.join(crowded, ["tree", "region"]), "members")
+
+
+def typical_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each document in a crowded region with the region's most typical ones."""
     agrees = _agreement((F.col("m.low"), F.col("m.high")), (F.col("low"), F.col("high")))
     part = F.pmod(F.xxhash64("tree", "m.id"), F.lit(TYPICAL))
     best = stored(members.groupBy("tree", "region", part.alias("part")).agg(F.max(F.struct(agrees.alias("agrees"), (-F.col("m.id")).alias("first"), "m")).alias("best")).select("tree", "region", F.col("best.m").alias("o")), "typical")
@@ -118,15 +129,15 @@ def typical_pairs(rows: DataFrame, percent: int) -> DataFrame:
     return pairs.where(_alike(F.col("m"), F.col("o"), percent)).select(F.col("m.id").alias("id"), F.col("o.id").alias("near"), F.lit(True).alias("first"))
 
 
-def neighbours(sets: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs ``(a, b, first)`` among ``sets(id, n_shingles, labels, low, high)``; ``first``
-    marks the pairs to confirm first."""
+def neighbours(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Candidate pairs ``(a, b, first)`` among ``sets(id, n_shingles, labels, low, high)``, where
+    ``first`` marks the pairs to confirm first, and the documents ``(id)`` of crowded regions."""
     label = F.substring(F.col("labels"), F.col("tree") * (4 * DEPTH) + 1, F.lit(4 * DEPTH))
     rows = sets.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))).select("tree", label.alias("label"), "id", "n_shingles", "low", "high")
-    typical = typical_pairs(rows, percent)
+    members = crowded_regions(rows)
     region = F.substring("label", 1, 4)
     # Regions too large for one task are sorted apart by two more hashes; each holds over
-    # HEAVY_REGION rows, so there are few.
+    # HEAVY_REGION rows, so there are few. Their documents are crowded, so no link depends on it.
     heavy = rows.groupBy("tree", region.alias("region")).count().where(F.col("count") > HEAVY_REGION).select("tree", "region", F.lit(12).alias("deeper"))
     rows = rows.withColumn("region", region).join(F.broadcast(heavy), ["tree", "region"], "left")
     rows = rows.withColumn("region", F.when(F.col("deeper").isNull(), F.col("region")).otherwise(F.substring("label", 1, 12)))
@@ -136,7 +147,9 @@ def neighbours(sets: DataFrame, percent: int) -> DataFrame:
     near = F.transform("seen", lambda o, i: F.struct(o.alias("o"), (i + 1 == F.size("seen")).alias("next")))
     close = rows.select("id", "tree", F.explode(F.filter(near, lambda x: _alike(x["o"], F.col("m"), percent))).alias("x"))
     close = close.select("id", F.col("x.o.id").alias("near"), (F.col("x.next") & (F.col("tree") < FIRST_TREES)).alias("first"))
-    return close.union(typical).groupBy(F.least("id", "near").alias("a"), F.greatest("id", "near").alias("b")).agg(F.max("first").alias("first"))
+    close = close.union(typical_pairs(members, percent))
+    pairs = close.groupBy(F.least("id", "near").alias("a"), F.greatest("id", "near").alias("b")).agg(F.max("first").alias("first"))
+    return stored(pairs, "pairs"), stored(members.select("m.id").distinct(), "crowded")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -149,8 +162,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     signed = stored(signatures(docs, width), "signatures")
     some = signed.where("n_shingles > 0")
     sets = stored(some.groupBy("digest", "n_shingles", "labels", "low", "high").agg(F.min("id").alias("id")), "distinct-sets")
-    pairs = stored(neighbours(sets, percent), "pairs")
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidates")
+    pairs, crowded = neighbours(sets, percent)
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).union(crowded).distinct(), "candidates")
     full = full_sets(docs, ids, width)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -164,6 +177,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     at = lambda c: group.toDF(c, f"group_{c}")
     apart = pairs.where("not first").join(at("a"), "a", "left").join(at("b"), "b", "left")
     apart = apart.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
+    signs = sets.join(group, "id", "left").select("id", F.coalesce("component_id", "id").alias("group"), F.struct("n_shingles", "low", "high").alias("m"))
+    crowd = full.join(crowded, "id", "left_semi").withColumnRenamed("shingles", "elements")
+    apart = apart.union(similar_candidates(crowd, signs, percent, lambda a, b: _alike(a, b, percent))).distinct()
     group = stored(connected_components(links.union(stored(confirmed(apart), "links"))), "groups")
     named = stored(sets.join(group, "id", "left").select("digest", F.coalesce("component_id", "id").alias("component_id")), "named")
     out = signed.join(named, "digest", "left").withColumn("component_id", F.coalesce("component_id", "id"))

@@ -6,8 +6,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from rivulet.llm import embeddings
+from rivulet.llm import embeddings, rare_join
 from rivulet.llm.components import connected_components
 from rivulet.llm.embeddings import near_duplicate_vectors
 from rivulet.llm.minhash import near_duplicates
@@ -92,6 +93,32 @@ def test_large_group_of_near_copies_is_one(spark):
     assert {r.component_id for r in out.collect()} == {0}
 
 
+def test_links_among_many_texts_of_one_template(spark):
+    """Texts alike at 0.75 crowd out the few pairs that are alike at 0.82; each pair is still found."""
+    template = " ".join(f"t{i}" for i in range(300))
+    tail = lambda i, frm: " ".join(f"u{i}x{k}" for k in range(frm, 50))
+    shared = lambda i: " ".join(f"u{i}x{k}" for k in range(20))
+    rows = [(i, f"{template} {shared(i % 3900)} {tail(i, 20)}") for i in range(4000)]
+    out = near_duplicates(spark.createDataFrame(rows, "id BIGINT, text STRING"))
+    assert {r.id: r.component_id for r in out.collect()} == {i: i % 3900 for i in range(4000)}
+
+
+@pytest.mark.parametrize("task_rows", [5_000, 3])
+def test_similar_sets_by_rare_elements(spark, monkeypatch, task_rows):
+    """Against all pairs: families of sets that share frequent elements, with groups known beforehand."""
+    monkeypatch.setattr(rare_join, "TASK_ROWS", task_rows)
+    draw = random.Random(task_rows)
+    common = [draw.sample(range(60), 30) for _ in range(4)]
+    sets = {i: {*draw.sample(draw.choice(common), draw.randint(20, 30)), *draw.sample(range(100, 400), draw.randint(0, 6))} for i in range(150)}
+    group = {i: draw.choice([i, 0, 1]) for i in sets}
+    alike = {(a, b) for a, b in itertools.combinations(sets, 2) if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    table = spark.createDataFrame([(i, list(s)) for i, s in sets.items()], "id BIGINT, elements ARRAY<BIGINT>")
+    groups = spark.createDataFrame([(i, group[i], (len(s),)) for i, s in sets.items()], "id BIGINT, group BIGINT, m STRUCT<n_shingles: BIGINT>")
+    got = {(r.a, r.b) for r in rare_join.similar_candidates(table, groups, 80, lambda a, b: F.lit(True)).collect()}
+    assert alike and alike <= got
+    assert all(group[a] != group[b] for a, b in got)
+
+
 def test_no_texts(spark):
     assert near_duplicates(spark.createDataFrame([], "id BIGINT, text STRING")).collect() == []
 
