@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rivulet.llm import embeddings, rare_join
+from rivulet.llm import embeddings, rare_join, topk
 from rivulet.llm.components import connected_components
 from rivulet.llm.embeddings import near_duplicate_vectors
 from rivulet.llm.minhash import near_duplicates
@@ -169,6 +169,23 @@ def test_top_k(spark, k):
     assert got == want
 
 
+@pytest.mark.parametrize("size", [1, 3_000, 10**8])
+def test_top_k_in_many_blocks(spark, monkeypatch, size):
+    """Every kind of number, with copies that fill several blocks."""
+    for name, value in {"BLOCK_ROWS": 200, "BLOCK_SCORES": 2_000, "SPREAD": 9, "FIRST_PART": 3, "AT_ONCE": (16, 32)}.items():
+        monkeypatch.setattr(topk, name, value)
+    v = np.random.default_rng(1).integers(-9, 10, (1500, 3)) * size
+    v[::2] = v[0]
+    rows = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "id BIGINT, v ARRAY<BIGINT>")
+    got = {(r.query_id, r.rank): (r.id, r.score) for r in exact_top_k(rows, rows.where("id % 5 = 0"), 4).collect()}
+    want = {}
+    for q in range(0, 1500, 5):
+        scores = v @ v[q]
+        best = [i for i in np.lexsort((np.arange(1500), -scores)) if i != q][:4]
+        want |= {(q, r): (i, scores[i]) for r, i in enumerate(best, 1)}
+    assert got == want
+
+
 def test_top_k_of_nothing(spark):
     none = spark.createDataFrame([], "id BIGINT, v ARRAY<BIGINT>")
     assert exact_top_k(none, none, 5).collect() == []
