@@ -4,9 +4,11 @@ A tree splits the vectors again and again at the median of a random projection;
 split go to both sides. Similar vectors so share a leaf in most trees, and are compared only there,
 exactly. The splits are fitted on a bounded sample: down to nodes with few sampled vectors each split
 has its own median, and below that the node's sample gives the medians of further directions, so
-leaves stay small however many vectors there are. Where vectors crowd, so that a split would run through
-many close pairs, a tree splits beside the crowd or not at all, and the large leaf that remains is compared
-exactly, in blocks. Two trees are enough for that. Equal vectors are one vector throughout.
+leaves stay small however many vectors there are. Crowds of close vectors are taken out first: a ball around
+each is widened by the largest angle of a link, so that it holds every partner of the vectors in its core, and
+is compared exactly, in blocks. The cores need no tree. Where what remains still crowds, so that a split would
+run through many close pairs, a tree splits beside the crowd or not at all, and the large leaf is compared in
+blocks too, in every tree. Equal vectors are one vector throughout.
 """
 
 from __future__ import annotations
@@ -28,8 +30,39 @@ LEAF_ROWS = 400
 SAMPLE_ROWS = 20_000
 SAMPLE_LEAF = 40
 BLOCK_ROWS = 1500
-CROWDED = 0.2  # of a node's vectors near a split: about 0.1 where they point anywhere
-CROWD_TREES = 2
+CROWDED = 0.15  # of a node's vectors near a split: about 0.1 where they point anywhere
+CORE = np.arccos(0.955)  # angle between the centre of a crowd and those in its core
+CROWD_SAMPLE = 100  # sampled vectors by which a crowd is known
+CROWD_SEEDS = 1000
+
+
+class Crowds:
+    """Balls around crowds among the unit vectors ``sample`` of ``total`` ones, for links of a cosine of at
+    least ``least``. A crowd with many others around its core is left to the trees."""
+
+    def __init__(self, sample: np.ndarray, total: int, least: float):
+        self.core, self.reach = np.cos(CORE), np.cos(min(np.pi, CORE + np.arccos(least))) - 1e-9
+        self.centres = np.zeros((0, sample.shape[1]))
+        enough = max(CROWD_SAMPLE, 2 * LEAF_ROWS * len(sample) / max(1, total))
+        near = sample[:CROWD_SEEDS] @ sample.T >= 2 * self.core - 1  # twice as far, squared, as from the centre
+        left = np.ones(len(sample), bool)
+        while len(near):
+            counts = near @ left.astype(np.float32)
+            seed = counts.argmax()
+            if counts[seed] < enough:
+                break
+            centre = sample[near[seed] & left].mean(axis=0)
+            at = sample @ (centre / np.linalg.norm(centre))
+            core = left & (at >= self.core)
+            if core.sum() >= max(enough, (at >= self.reach).sum() / 2):
+                self.centres = np.vstack([self.centres, centre / np.linalg.norm(centre)])
+                left &= ~core
+            near[seed] = False
+
+    def balls(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pairs of a row of ``vectors`` and a ball that it is in, and for each row whether it is in a core."""
+        at = vectors @ self.centres.T
+        return *np.nonzero(at >= self.reach), (at >= self.core).any(axis=1)
 
 
 def _split(at: np.ndarray, spill: float) -> float:
@@ -43,9 +76,10 @@ def _split(at: np.ndarray, spill: float) -> float:
 
 
 class Tree:
-    """Random splits down to ``depth`` levels, fitted on the unit vectors ``sample`` of ``total`` ones."""
+    """Random splits down to ``depth`` levels, fitted on the unit vectors ``sample`` of ``total`` ones. Nodes
+    with fewer than LEAF_ROWS of all vectors stay whole."""
 
-    def __init__(self, sample: np.ndarray, depth: int, seed: int, total: int):
+    def __init__(self, sample: np.ndarray, depth: int, seed: int, total: float):
         width = sample.shape[1]
         self.spill = SPILL / np.sqrt(width)
         self.directions = np.random.default_rng([seed, width]).normal(size=(width, depth))
@@ -54,16 +88,16 @@ class Tree:
         self.own = min(depth, max(0, int(np.log2(max(1, len(sample) / SAMPLE_LEAF)))))
         nodes = np.zeros(len(sample), np.int64)
         self.splits = []
+        small = LEAF_ROWS * len(sample) / max(1, total)
         for level in range(self.own):
-            split = np.array([_split(at[nodes == n, level], self.spill) for n in range(2**level)])
+            sizes = np.bincount(nodes, minlength=2**level)
+            split = np.array([_split(at[nodes == n, level], self.spill) if sizes[n] > small else np.inf for n in range(2**level)])
             self.splits.append(split)
             nodes = 2 * nodes + (at[:, level] > split[nodes])
         self.deeper = np.array([[_split(at[nodes == n, k], self.spill) for k in range(self.own, depth)] for n in range(2**self.own)]).reshape(2**self.own, -1)
-        rows = np.bincount(nodes, minlength=2**self.own) * (total / max(1, len(sample)))
-        self.crowds = rows / 2.0 ** np.isfinite(self.deeper).sum(axis=1) > 2 * BLOCK_ROWS
 
-    def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Pairs of a row of ``vectors`` and a leaf that it is in, and whether that leaf holds a crowd."""
+    def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a row of ``vectors`` and a leaf that it is in."""
         at = vectors @ self.directions
         rows, nodes = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
         for level in range(at.shape[1]):
@@ -71,19 +105,18 @@ class Tree:
             off = at[rows, level] - split
             left, right = off <= self.spill, off > -self.spill
             rows, nodes = np.concatenate([rows[left], rows[right]]), np.concatenate([2 * nodes[left], 2 * nodes[right] + 1])
-        return rows, nodes, self.crowds[nodes >> (at.shape[1] - self.own)]
+        return rows, nodes
 
 
-def forest_leaves(trees: list[Tree], vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a row of ``vectors`` and a leaf of the forest, by row and leaf. Of the leaves with crowds, a
-    vector is in those of the first CROWD_TREES trees that have any for it."""
-    rows, leaves, met = [], [], np.zeros(len(vectors), int)
+def forest_leaves(trees: list[Tree], vectors: np.ndarray, crowds: Crowds | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a row of ``vectors`` and a leaf of the forest, by row and leaf. Balls around crowds are leaves
+    with negative numbers, and vectors in their cores are in no others."""
+    row, ball, core = crowds.balls(vectors) if crowds else (np.zeros(0, int), np.zeros(0, int), np.zeros(len(vectors), bool))
+    rows, leaves, others = [row], [-1 - ball], np.flatnonzero(~core)
     for t, tree in enumerate(trees):
-        row, leaf, crowd = tree.leaves(vectors)
-        keep = ~crowd | (met[row] < CROWD_TREES)
-        met[np.unique(row[crowd])] += 1
-        rows.append(row[keep])
-        leaves.append(leaf[keep] * len(trees) + t)
+        row, leaf = tree.leaves(vectors[others])
+        rows.append(others[row])
+        leaves.append(leaf * len(trees) + t)
     row, leaf = np.concatenate(rows), np.concatenate(leaves)
     order = np.lexsort((leaf, row))
     return row[order], leaf[order]
@@ -120,13 +153,16 @@ def near_duplicate_vectors(rows: DataFrame, least: float = 0.95) -> DataFrame:
     copies = rows.where(fit).groupBy("embedding").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
     vectors = stored(copies, "vectors")
     n, width = vectors.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
-    sample = [r.embedding for r in vectors.orderBy(F.xxhash64(F.lit(1), "id")).limit(SAMPLE_ROWS).collect()]
-    depth = max(0, int(np.ceil(np.log2(max(1, n / LEAF_ROWS)))))
-    trees = [Tree(unit_rows(sample, width), depth, seed, n) for seed in range(TREES)]
+    sample = unit_rows([r.embedding for r in vectors.orderBy(F.xxhash64(F.lit(1), "id")).limit(SAMPLE_ROWS).collect()], width)
+    crowds = Crowds(sample, n, least)
+    others = sample[~crowds.balls(sample)[2]]
+    n_others = n * len(others) / max(1, len(sample))
+    depth = max(0, int(np.ceil(np.log2(max(1, n_others / LEAF_ROWS)))))
+    trees = [Tree(others, depth, seed, n_others) for seed in range(TREES)]
 
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, leaf = forest_leaves(trees, unit_rows([v.as_py() for v in batch.column(1)], width))
+            row, leaf = forest_leaves(trees, unit_rows([v.as_py() for v in batch.column(1)], width), crowds)
             ends = np.searchsorted(row, np.arange(len(batch) + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(ends, pa.array(leaf))], ["id", "embedding", "copies", "leaves"])
 

@@ -205,3 +205,21 @@ def test_deep_trees_keep_the_links_of_a_crowd():
         a, b = draw.integers(0, n // 3, (2, 20_000))
         linked = np.flatnonzero((a != b) & ((vectors[a] * vectors[b]).sum(axis=1) >= 0.95))[:5_000]
         assert np.mean([not leaves[i].isdisjoint(leaves[j]) for i, j in zip(a[linked], b[linked])]) > 0.97
+
+
+def test_no_link_of_a_crowd_is_lost():
+    """Of made-up vectors a third lie close together, with some partners farther out; trees are as deep as for 100 million."""
+    draw, width, n = np.random.default_rng(8), 64, 9_000
+    vectors = draw.normal(size=(n, width))
+    vectors[::3] = 1 / 8 + draw.normal(size=(n // 3, width)) * 0.22 / 8
+    vectors[1:600:3] = vectors[:600:3] + draw.normal(size=(200, width)) * 0.28 / 8
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    crowds = embeddings.Crowds(vectors, 100_000_000, 0.95)
+    core = crowds.balls(vectors)[2]
+    assert core[::3].mean() > 0.99 and not core[2::3].any()
+    trees = [embeddings.Tree(vectors[~core], 18, seed, 70_000_000) for seed in range(embeddings.TREES)]
+    row, leaf = embeddings.forest_leaves(trees, vectors, crowds)
+    leaves = [set(x) for x in np.split(leaf, np.searchsorted(row, np.arange(1, n)))]
+    a, b = np.nonzero(np.triu(vectors @ vectors.T >= 0.95, 1) & (core[:, None] | core))
+    assert len(a) > 100_000 and (b % 3 == 1).any()
+    assert not any(leaves[i].isdisjoint(leaves[j]) for i, j in zip(a, b))
